@@ -161,3 +161,107 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at the merged, clean and trimmed stages."""
     t = IncidentTables(spark, data_dir)
     return stage_counts({"merged": t.merged, "clean": t.clean, "trimmed": t.trimmed})
+
+
+def tables_for(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> IncidentTables:
+    """The shared stages when a caller passes them, else fresh lazy ones."""
+    return tables if tables is not None else IncidentTables(spark, data_dir)
+
+
+# Reference SQL (DuckDB dialect) for the stages, over views named after the
+# source tables.  Query-specific reference SQL appends a final SELECT.
+INCIDENT_STAGES_SQL = r"""
+WITH legacy AS (
+  SELECT pd_id AS record_id, incidnt_num AS incident_id, category, pd_district AS district,
+         regexp_replace(x, '^\s+|\s+$', '', 'g') AS xs, regexp_replace(y, '^\s+|\s+$', '', 'g') AS ys,
+         date || '-' || time AS dt
+  FROM legacy_incidents
+), legacy_conformed AS (
+  SELECT record_id, incident_id, category, district,
+         CASE WHEN regexp_full_match(xs, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+               AND isfinite(TRY_CAST(xs AS DOUBLE)) THEN TRY_CAST(xs AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(ys, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+               AND isfinite(TRY_CAST(ys AS DOUBLE)) THEN TRY_CAST(ys AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}-[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(dt, '%m/%d/%Y-%H:%M') END AS occurred_at
+  FROM legacy
+), current_text AS (
+  SELECT *, regexp_replace(longitude, '^\s+|\s+$', '', 'g') AS xs,
+         regexp_replace(latitude, '^\s+|\s+$', '', 'g') AS ys
+  FROM current_incidents
+), current_conformed AS (
+  SELECT row_id AS record_id, incident_number AS incident_id,
+         upper(incident_category) AS category, upper(police_district) AS district,
+         CASE WHEN regexp_full_match(xs, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+               AND isfinite(TRY_CAST(xs AS DOUBLE)) THEN TRY_CAST(xs AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(ys, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+               AND isfinite(TRY_CAST(ys AS DOUBLE)) THEN TRY_CAST(ys AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(incident_datetime,
+                     '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2} (AM|PM)')
+               AND TRY_CAST(regexp_extract(incident_datetime, ' ([0-9]{1,2}):', 1) AS INTEGER) BETWEEN 1 AND 12
+              THEN try_strptime(incident_datetime, '%Y/%m/%d %I:%M:%S %p') END AS occurred_at,
+         CAST(data_loaded_at AS TIMESTAMP) AS loaded_at
+  FROM current_text
+), current_snapshot AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS rn
+    FROM current_conformed) WHERE rn = 1
+), merged AS (
+  SELECT 'legacy' AS feed, record_id, incident_id, category, district, lon, lat, occurred_at FROM legacy_conformed
+  UNION ALL
+  SELECT 'current' AS feed, record_id, incident_id, category, district, lon, lat, occurred_at FROM current_snapshot
+), corrected AS (
+  SELECT feed, record_id, incident_id,
+         CASE category
+           WHEN 'FAMILY OFFENSES' THEN 'FAMILY OFFENSE'
+           WHEN 'FORGERY AND COUNTERFEITING' THEN 'FORGERY/COUNTERFEITING'
+           WHEN 'HUMAN TRAFFICKING, COMMERCIAL SEX ACTS' THEN 'HUMAN TRAFFICKING (A), COMMERCIAL SEX ACTS'
+           WHEN 'LARCENY THEFT' THEN 'LARCENY/THEFT'
+           WHEN 'MOTOR VEHICLE THEFT?' THEN 'MOTOR VEHICLE THEFT'
+           WHEN 'WARRANT' THEN 'WARRANT'
+           WHEN 'WEAPONS OFFENCE' THEN 'WEAPONS OFFENSE'
+           ELSE category END AS category,
+         district, lon, lat, occurred_at
+  FROM merged
+), clean AS (
+  SELECT * FROM corrected
+  WHERE incident_id IS NOT NULL AND category IS NOT NULL AND district IS NOT NULL
+    AND lon IS NOT NULL AND lat IS NOT NULL AND occurred_at IS NOT NULL
+), quartiles AS (
+  SELECT quantile_disc(lon, 0.25) AS lon_q1, quantile_disc(lon, 0.75) AS lon_q3,
+         quantile_disc(lat, 0.25) AS lat_q1, quantile_disc(lat, 0.75) AS lat_q3
+  FROM merged
+), fences AS (
+  SELECT lon_q1, lon_q3, lat_q1, lat_q3,
+         lon_q1 - 1.5 * (lon_q3 - lon_q1) AS lon_lo, lon_q3 + 1.5 * (lon_q3 - lon_q1) AS lon_hi,
+         lat_q1 - 1.5 * (lat_q3 - lat_q1) AS lat_lo, lat_q3 + 1.5 * (lat_q3 - lat_q1) AS lat_hi
+  FROM quartiles
+), trimmed AS (
+  SELECT c.* FROM clean c, fences f
+  WHERE c.lon BETWEEN f.lon_lo AND f.lon_hi AND c.lat BETWEEN f.lat_lo AND f.lat_hi
+)
+"""
+
+MERGED_INCIDENTS_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM merged"
+CLEAN_INCIDENTS_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM clean"
+TRIMMED_INCIDENTS_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM trimmed"
+LEGACY_CONFORMED_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM legacy_conformed"
+CURRENT_CONFORMED_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM current_conformed"
+CURRENT_SNAPSHOT_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM current_snapshot"
+QUARANTINE_SQL = INCIDENT_STAGES_SQL + """
+SELECT feed, record_id,
+       list_filter([CASE WHEN incident_id IS NULL THEN 'incident_id' END,
+                    CASE WHEN category IS NULL THEN 'category' END,
+                    CASE WHEN district IS NULL THEN 'district' END,
+                    CASE WHEN lon IS NULL THEN 'lon' END,
+                    CASE WHEN lat IS NULL THEN 'lat' END,
+                    CASE WHEN occurred_at IS NULL THEN 'occurred_at' END], x -> x IS NOT NULL) AS missing
+FROM corrected
+WHERE incident_id IS NULL OR category IS NULL OR district IS NULL
+   OR lon IS NULL OR lat IS NULL OR occurred_at IS NULL
+"""
+STAGE_ROW_COUNTS_SQL = INCIDENT_STAGES_SQL + """
+SELECT 'merged' AS stage, CAST(count(*) AS BIGINT) AS n FROM merged
+UNION ALL SELECT 'clean', CAST(count(*) AS BIGINT) FROM clean
+UNION ALL SELECT 'trimmed', CAST(count(*) AS BIGINT) FROM trimmed
+"""
