@@ -255,7 +255,7 @@ SELECT feed, record_id,
                     CASE WHEN district IS NULL THEN 'district' END,
                     CASE WHEN lon IS NULL THEN 'lon' END,
                     CASE WHEN lat IS NULL THEN 'lat' END,
-                    CASE WHEN occurred_at IS NULL THEN 'occurred_at' END], x -> x IS NOT NULL) AS missing
+                    CASE WHEN occurred_at IS NULL THEN 'occurred_at' END], lambda x: x IS NOT NULL) AS missing
 FROM corrected
 WHERE incident_id IS NULL OR category IS NULL OR district IS NULL
    OR lon IS NULL OR lat IS NULL OR occurred_at IS NULL
