@@ -1,0 +1,73 @@
+"""Apply current-feed extracts to a snapshot table one load at a time.
+
+Extracts are the groups of delivered rows sharing a load time.  They are
+applied in load order; each upsert keeps, per record, the newest version.
+Progress is a commit log: every committed step names the last load it
+applied and the snapshot version it wrote, so a stopped job resumes after
+the last committed load, and re-running over applied extracts changes
+nothing.
+
+Consecutive loads are grouped into steps of about ``rows_per_step`` rows.
+Because the upsert is associative (the newest version wins), applying a
+group of loads in one step gives exactly the table that applying them one
+by one would; the grouping only sizes each Spark job for the cluster.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.operators.conform import conform_current_feed
+from blotter.operators.snapshot import latest_by_key, upsert_latest
+from blotter.sources.commit_log import CommitLog
+
+DEFAULT_ROWS_PER_STEP = 20_000_000
+
+
+def plan_steps(load_counts: list[tuple], rows_per_step: int) -> list[tuple]:
+    """Group ``[(load_time, rows)]`` (in load order) into ``[(first, last)]`` steps."""
+    steps, start, rows = [], None, 0
+    for load, n in load_counts:
+        if start is None:
+            start = load
+        rows += n
+        if rows >= rows_per_step:
+            steps.append((start, load))
+            start, rows = None, 0
+    if start is not None:
+        steps.append((start, load_counts[-1][0]))
+    return steps
+
+
+def apply_extracts(spark: SparkSession, raw: DataFrame, table_dir: str,
+                   rows_per_step: int = DEFAULT_ROWS_PER_STEP, max_steps: int | None = None) -> DataFrame:
+    """Bring the snapshot at ``table_dir`` up to date with ``raw`` and return it.
+
+    ``raw`` holds delivered current-feed rows (any number of extracts, in
+    any order).  ``max_steps`` stops after that many committed steps, as a
+    scheduled job with a time budget would.
+    """
+    log = CommitLog(spark, table_dir)
+    head = log.latest()
+    last_load = head["last_load"] if head else None
+    pending = raw if last_load is None else raw.where(F.col("data_loaded_at") > F.lit(last_load))
+    load_counts = [(r["data_loaded_at"], r["n"]) for r in
+                   pending.groupBy("data_loaded_at").agg(F.count(F.lit(1)).alias("n"))
+                   .orderBy("data_loaded_at").collect()]
+    seq = head["seq"] if head else 0
+    snapshot = spark.read.parquet(head["version_path"]) if head else None
+    for i, (first, last) in enumerate(plan_steps(load_counts, rows_per_step)):
+        if max_steps is not None and i >= max_steps:
+            break
+        extract = pending.where(F.col("data_loaded_at").between(F.lit(first), F.lit(last)))
+        changes = latest_by_key(conform_current_feed(extract), "record_id", "loaded_at")
+        merged = changes if snapshot is None else upsert_latest(snapshot, changes)
+        seq += 1
+        path = log.new_version_path(seq)
+        merged.write.mode("errorifexists").parquet(path)
+        log.commit(seq, path, last)
+        snapshot = spark.read.parquet(path)
+    if snapshot is None:
+        return conform_current_feed(raw.where(F.lit(False)))
+    return snapshot

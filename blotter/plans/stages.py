@@ -174,7 +174,7 @@ INCIDENT_STAGES_SQL = r"""
 WITH legacy AS (
   SELECT pd_id AS record_id, incidnt_num AS incident_id, category, pd_district AS district,
          regexp_replace(x, '^\s+|\s+$', '', 'g') AS xs, regexp_replace(y, '^\s+|\s+$', '', 'g') AS ys,
-         date || '-' || time AS dt
+         date || '-' || time AS dt, resolution AS resolution_text
   FROM legacy_incidents
 ), legacy_conformed AS (
   SELECT record_id, incident_id, category, district,
@@ -183,7 +183,8 @@ WITH legacy AS (
          CASE WHEN regexp_full_match(ys, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                AND isfinite(TRY_CAST(ys AS DOUBLE)) THEN TRY_CAST(ys AS DOUBLE) END AS lat,
          CASE WHEN regexp_full_match(dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}-[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(dt, '%m/%d/%Y-%H:%M') END AS occurred_at
+              THEN try_strptime(dt, '%m/%d/%Y-%H:%M') END AS occurred_at,
+         resolution_text
   FROM legacy
 ), current_text AS (
   SELECT *, regexp_replace(longitude, '^\s+|\s+$', '', 'g') AS xs,
@@ -200,7 +201,8 @@ WITH legacy AS (
                      '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2} (AM|PM)')
                AND TRY_CAST(regexp_extract(incident_datetime, ' ([0-9]{1,2}):', 1) AS INTEGER) BETWEEN 1 AND 12
               THEN try_strptime(incident_datetime, '%Y/%m/%d %I:%M:%S %p') END AS occurred_at,
-         CAST(data_loaded_at AS TIMESTAMP) AS loaded_at
+         CAST(data_loaded_at AS TIMESTAMP) AS loaded_at,
+         resolution AS resolution_text, report_datetime AS report_text
   FROM current_text
 ), current_snapshot AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -245,9 +247,10 @@ WITH legacy AS (
 MERGED_INCIDENTS_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM merged"
 CLEAN_INCIDENTS_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM clean"
 TRIMMED_INCIDENTS_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM trimmed"
-LEGACY_CONFORMED_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM legacy_conformed"
-CURRENT_CONFORMED_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM current_conformed"
-CURRENT_SNAPSHOT_SQL = INCIDENT_STAGES_SQL + "SELECT * FROM current_snapshot"
+_CANONICAL = "record_id, incident_id, category, district, lon, lat, occurred_at"
+LEGACY_CONFORMED_SQL = INCIDENT_STAGES_SQL + f"SELECT {_CANONICAL} FROM legacy_conformed"
+CURRENT_CONFORMED_SQL = INCIDENT_STAGES_SQL + f"SELECT {_CANONICAL}, loaded_at FROM current_conformed"
+CURRENT_SNAPSHOT_SQL = INCIDENT_STAGES_SQL + f"SELECT {_CANONICAL}, loaded_at FROM current_snapshot"
 QUARANTINE_SQL = INCIDENT_STAGES_SQL + """
 SELECT feed, record_id,
        list_filter([CASE WHEN incident_id IS NULL THEN 'incident_id' END,

@@ -1,0 +1,55 @@
+"""A folder of small JSON commit records next to a versioned table.
+
+Jobs that rewrite a table in steps (the incremental snapshot, the streaming
+snapshot) write each new version to a fresh folder and then add one commit
+record naming it.  Readers use the newest committed version only, so a step
+that stops half-way leaves no visible trace and is simply redone; nothing
+is ever overwritten or deleted.  Records are written and read with Spark,
+so the folder can live on any file system the cluster uses.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType(), False),
+    T.StructField("version_path", T.StringType(), False),
+    T.StructField("last_load", T.TimestampNTZType(), True),
+])
+
+
+class CommitLog:
+    """Commit records under ``<table_dir>/_commits``; versions under ``<table_dir>/v*``."""
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.spark = spark
+        self.table_dir = table_dir.rstrip("/")
+        self.commit_dir = f"{self.table_dir}/_commits"
+
+    def records(self) -> list:
+        """All commit records, oldest first (an empty list when none exist)."""
+        try:
+            df = (self.spark.read.schema(COMMIT_SCHEMA)
+                  .option("recursiveFileLookup", "true").json(self.commit_dir))
+            rows = df.collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return sorted(rows, key=lambda r: r["seq"])
+
+    def latest(self):
+        recs = self.records()
+        return recs[-1] if recs else None
+
+    def new_version_path(self, seq: int) -> str:
+        return f"{self.table_dir}/v{seq:012d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, seq: int, version_path: str, last_load=None) -> None:
+        """Record ``version_path`` as committed version ``seq``."""
+        rec = self.spark.createDataFrame([(seq, version_path, last_load)], COMMIT_SCHEMA)
+        rec.coalesce(1).write.mode("errorifexists").json(f"{self.commit_dir}/{seq:012d}-{uuid.uuid4().hex[:8]}")
