@@ -24,15 +24,19 @@ CLOCK12_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([
 
 
 def strip_space(col: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line breaks)."""
+    return F.trim(col, F.lit(" \t\n\r\f\u000b"))
 
 
 def finite_double(col: Column) -> Column:
-    """Text to double; anything that is not a finite decimal number is null."""
+    """Text to double; anything that is not a finite decimal number is null.
+
+    One pattern test guards the cast; an out-of-range exponent casts to
+    infinity and is nulled by the final comparison (NaN never passes it).
+    """
     text = strip_space(col)
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def join_date_time(date: Column, time: Column, sep: str = "-") -> Column:
@@ -40,16 +44,19 @@ def join_date_time(date: Column, time: Column, sep: str = "-") -> Column:
     return F.concat(date, F.lit(sep), time)
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+def _int(col: Column) -> Column:
+    return col.try_cast("int")
 
 
 def parse_clock24_timestamp(text: Column) -> Column:
-    """Parse ``MM/dd/yyyy-HH:mm`` strictly as a TIMESTAMP_NTZ wall-clock time."""
-    p = CLOCK24_PATTERN
-    ts = F.try_make_timestamp_ntz(_part(text, p, 3), _part(text, p, 1), _part(text, p, 2),
-                                  _part(text, p, 4), _part(text, p, 5), F.lit(0))
-    return F.when(text.rlike(p), ts)
+    """Parse ``MM/dd/yyyy-HH:mm`` strictly as a TIMESTAMP_NTZ wall-clock time.
+
+    After one pattern test the fields sit at fixed positions.
+    """
+    ts = F.try_make_timestamp_ntz(
+        _int(F.substring(text, 7, 4)), _int(F.substring(text, 1, 2)), _int(F.substring(text, 4, 2)),
+        _int(F.substring(text, 12, 2)), _int(F.substring(text, 15, 2)), F.lit(0))
+    return F.when(text.rlike(CLOCK24_PATTERN), ts)
 
 
 def parse_clock12_timestamp(text: Column) -> Column:
@@ -57,14 +64,16 @@ def parse_clock12_timestamp(text: Column) -> Column:
 
     The hour must be 1-12 (leading zero optional); 12 AM is hour 0 and
     12 PM is hour 12.  Any other hour, a missing marker or a seconds value
-    of 60 or more gives null.
+    of 60 or more gives null.  After one pattern test the date sits at
+    fixed positions and the clock splits on its separators.
     """
-    p = CLOCK12_PATTERN
-    hour12 = _part(text, p, 4)
-    second = _part(text, p, 6)
-    pm = F.regexp_extract(text, p, 7) == F.lit("PM")
+    clock = F.split(F.substring(text, 12, 11), "[: ]")
+    hour12 = _int(F.get(clock, 0))
+    second = _int(F.get(clock, 2))
+    pm = F.get(clock, 3) == F.lit("PM")
     hour24 = (hour12 % 12) + F.when(pm, 12).otherwise(0)
-    ts = F.try_make_timestamp_ntz(_part(text, p, 1), _part(text, p, 2), _part(text, p, 3),
-                                  hour24, _part(text, p, 5), second)
-    valid = text.rlike(p) & hour12.between(1, 12) & (second < 60)
+    ts = F.try_make_timestamp_ntz(
+        _int(F.substring(text, 1, 4)), _int(F.substring(text, 6, 2)), _int(F.substring(text, 9, 2)),
+        hour24, _int(F.get(clock, 1)), second)
+    valid = text.rlike(CLOCK12_PATTERN) & hour12.between(1, 12) & (second < 60)
     return F.when(valid, ts)

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,9 +70,17 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] =
                     max_passes: int = 64) -> list[tuple[str, float, float | None]]:
     """Exact lower quantiles of each column; ``[(column_name, prob, value)]``.
 
-    Each pass is one distributed aggregation over the values still in play.
+    Each pass is one distributed aggregation over the values still in play;
+    the values are kept (memory, spilling to disk) for the few passes.
     """
-    values = long_values(df, cols)
+    values = long_values(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_quantiles(values, cols, probs, bins, finish_rows, max_passes)
+    finally:
+        values.unpersist()
+
+
+def _exact_quantiles(values: DataFrame, cols, probs, bins, finish_rows, max_passes):
     stats = {r["column_name"]: r for r in
              values.groupBy("column_name").agg(F.count("*").alias("n"), F.min("value").alias("lo"),
                                                F.max("value").alias("hi")).collect()}

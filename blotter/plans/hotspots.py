@@ -109,7 +109,7 @@ def _elbow(t: IncidentTables, scaled: bool, ks=ELBOW_KS, fraction: float = SAMPL
     sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_sample = sample.count()
-        fits = {k: C.fit_centers(sample, k, seed) for k in ks}
+        fits = C.fit_many(sample, ks, seed)
     finally:
         sample.unpersist()
     costs = C.cost_of(points, fits)

@@ -95,16 +95,30 @@ def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A feed delivered as one large unsplittable file (a single Parquet row
+    group, say) would otherwise be parsed by one task.  Large inputs made of
+    many files already have enough splits and are left alone, so this never
+    adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_legacy_feed(spark: SparkSession, path: str, fmt: str = "parquet",
                      columns: tuple[str, ...] | None = None) -> DataFrame:
     """The legacy export with its declared schema; ``columns`` narrows the read."""
-    return _declared(_read(spark, path, fmt), LEGACY_SCHEMA, LEGACY_REQUIRED, "legacy feed", columns)
+    return spread(_declared(_read(spark, path, fmt), LEGACY_SCHEMA, LEGACY_REQUIRED, "legacy feed", columns))
 
 
 def read_current_feed(spark: SparkSession, path: str, fmt: str = "parquet",
                       columns: tuple[str, ...] | None = None) -> DataFrame:
     """The current feed's concatenated extracts with their declared schema."""
-    return _declared(_read(spark, path, fmt), CURRENT_SCHEMA, CURRENT_REQUIRED, "current feed", columns)
+    return spread(_declared(_read(spark, path, fmt), CURRENT_SCHEMA, CURRENT_REQUIRED, "current feed", columns))
 
 
 def read_study_areas(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
