@@ -56,13 +56,17 @@ STUDY_AREA_SCHEMA = _schema([
 STUDY_AREA_REQUIRED = ("area_id", "area_name", "area_kind", "ring")
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a header CSV with every column as nullable text (no inference).
 
-    Quoted fields may hold the delimiter; an empty field is null.
+    Quoted fields may hold the delimiter; an empty field is null and white
+    space is kept as delivered.  ``multi_line`` allows quoted line breaks
+    but makes each file a single split, so it is off by default.
     """
     return (spark.read.option("header", True).option("inferSchema", False)
-            .option("multiLine", True).option("escape", '"').csv(path))
+            .option("multiLine", multi_line).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
 
 
 def _require(df: DataFrame, required: tuple[str, ...], what: str) -> None:
