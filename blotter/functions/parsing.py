@@ -1,11 +1,14 @@
 """Strict, zone-free parsing of the feeds' text fields.
 
 The feeds carry wall-clock times without a zone.  Parsing therefore never
-goes through the session time zone: the parts are matched with a regular
-expression and assembled with ``try_make_timestamp_ntz``, which yields null
-for impossible dates such as 30 February.  Numbers are matched against a
-plain decimal pattern before casting, because Spark's cast also accepts
-Java-style suffixes (``1.5d``) and ``NaN``/``Infinity``.
+goes through the session time zone: the text's shape is checked (digits
+mapped to ``d`` with ``translate``, much cheaper than a regular expression
+on every row), the parts are cut at fixed positions and assembled with
+``try_make_timestamp_ntz``, which yields null for impossible dates such as
+30 February.  Numbers are checked for plain decimal characters before
+casting, because Spark's cast also accepts Java-style suffixes (``1.5d``)
+and ``NaN``/``Infinity``.  The regular expressions below state the same
+formats for readers and for reference SQL.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ CLOCK24_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})-([0-9]{2}):([0-9]{2})$"
 # yyyy/MM/dd h:mm:ss AM|PM with a one- or two-digit hour.
 CLOCK12_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
 
+# The same formats as digit shapes (every digit written as d).
+CLOCK24_SHAPE = "dd/dd/dddd-dd:dd"
+CLOCK12_SHAPES = tuple(f"dddd/dd/dd {h}:dd:dd {m}" for h in ("d", "dd") for m in ("AM", "PM"))
+
 
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing white space (space, tab, line breaks)."""
@@ -31,11 +38,16 @@ def strip_space(col: Column) -> Column:
 def finite_double(col: Column) -> Column:
     """Text to double; anything that is not a finite decimal number is null.
 
-    One pattern test guards the cast; an out-of-range exponent casts to
-    infinity and is nulled by the final comparison (NaN never passes it).
+    Only digits, sign, point and exponent characters may appear (a cheap
+    character map, no regular expression); the cast then rejects malformed
+    arrangements such as ``-122.41.5``.  Spellings such as ``NaN``,
+    ``Infinity`` or ``1.5d``, which the cast alone would accept, fail the
+    character test; an out-of-range exponent casts to infinity and is
+    nulled by the final comparison.
     """
     text = strip_space(col)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    plain = F.translate(text, "0123456789+-.eE", "") == F.lit("")
+    value = F.when(plain, text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
@@ -44,6 +56,11 @@ def join_date_time(date: Column, time: Column, sep: str = "-") -> Column:
     return F.concat(date, F.lit(sep), time)
 
 
+def _shape(text: Column) -> Column:
+    """The text with every digit replaced by ``d``: a cheap format check."""
+    return F.translate(text, "0123456789", "dddddddddd")
+
+
 def _int(col: Column) -> Column:
     return col.try_cast("int")
 
@@ -56,7 +73,7 @@ def parse_clock24_timestamp(text: Column) -> Column:
     ts = F.try_make_timestamp_ntz(
         _int(F.substring(text, 7, 4)), _int(F.substring(text, 1, 2)), _int(F.substring(text, 4, 2)),
         _int(F.substring(text, 12, 2)), _int(F.substring(text, 15, 2)), F.lit(0))
-    return F.when(text.rlike(CLOCK24_PATTERN), ts)
+    return F.when(_shape(text) == F.lit(CLOCK24_SHAPE), ts)
 
 
 def parse_clock12_timestamp(text: Column) -> Column:
@@ -75,5 +92,5 @@ def parse_clock12_timestamp(text: Column) -> Column:
     ts = F.try_make_timestamp_ntz(
         _int(F.substring(text, 1, 4)), _int(F.substring(text, 6, 2)), _int(F.substring(text, 9, 2)),
         hour24, _int(F.get(clock, 1)), second)
-    valid = text.rlike(CLOCK12_PATTERN) & hour12.between(1, 12) & (second < 60)
+    valid = _shape(text).isin(*CLOCK12_SHAPES) & hour12.between(1, 12) & (second < 60)
     return F.when(valid, ts)

@@ -40,16 +40,16 @@ def stream_feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running hourly counts per district, each record once, late rows dropped."""
     run = new_run_dir(spark, "hourly-district")
-    counts.stream_hourly_district_counts(spark, data_dir, f"{run}/counts", f"{run}/checkpoint", CURRENT_PATTERN)
-    return counts.read_counts(spark, f"{run}/counts", ["district", "hour_start"])
+    counts.stream_hourly_district_counts(spark, data_dir, f"{run}/out", f"{run}/checkpoint", CURRENT_PATTERN)
+    return counts.read_counts(spark, f"{run}/out/counts", ["district", "hour_start"])
 
 
 def stream_downtown_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily counts of downtown incidents, each record once, late rows dropped."""
     run = new_run_dir(spark, "downtown-daily")
-    counts.stream_region_daily_counts(spark, data_dir, f"{run}/counts", f"{run}/checkpoint",
+    counts.stream_region_daily_counts(spark, data_dir, f"{run}/out", f"{run}/checkpoint",
                                       pattern=CURRENT_PATTERN)
-    return counts.read_counts(spark, f"{run}/counts", ["date"])
+    return counts.read_counts(spark, f"{run}/out/counts", ["date"])
 
 
 def apply_feed_extracts_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,29 @@
 """Running counts over the first delivered version of each record.
 
 Each record counts once, through its first delivered version (smallest load
-time); redeliveries and later revisions change nothing.  A
-``applyInPandasWithState`` step keyed by record id remembers which records
-were seen (state kept in the checkpoint, in RocksDB on local disk) and
-passes on only the first version, picking the smallest load time when one
-micro-batch holds several.  The flags and keys it carries are computed in
-Spark beforehand, so the Python step only compares load times.  A streaming
-aggregation then keeps the running counts in checkpointed state, and each
-micro-batch's updated counts are appended to the output table; a count
-only ever grows, so the table's value for a key is its largest count, and
-a replayed batch cannot double anything.
+time); redeliveries and later revisions change nothing.  Two streaming
+queries, both JVM-side with state in checkpoints (RocksDB on local disk):
+
+1. *First versions.*  A streaming aggregation keyed by record id keeps
+   ``min(struct(loaded_at, ...))``: the state is the set of seen records
+   with their first version, and the minimum does not depend on how rows
+   are split into micro-batches.  Each batch's updated records are
+   appended to a first-version table.
+2. *Counts.*  A second stream over that table drops repeats of a record
+   (a record touched again re-emits the same first version, and a
+   replayed batch re-appends it), filters the versions that count, and
+   keeps the running counts in a streaming aggregation.  Each batch's
+   updated counts are appended to the output table; a count only grows,
+   so a key's value is its largest count and replays cannot double it.
+
+Extracts arrive in load order, so a record's first version is known the
+first time the record is seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.functions.geometry import DOWNTOWN_RING, Ring, ring_contains
 from blotter.operators.conform import conform_current_feed
@@ -30,51 +33,23 @@ from blotter.streaming.feed_stream import read_current_stream, run_to_end, use_d
 DEFAULT_LATENESS_DAYS = 30
 
 
-def first_versions(conformed: DataFrame, carry: dict[str, Column]) -> DataFrame:
-    """The first delivered version of each record, with the ``carry`` columns."""
-
-    # Defined here so it ships to Python workers by value, without the package.
-    def first_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.loc[[rows["loaded_at"].idxmin()]]
-        state.update((first["loaded_at"].iloc[0],))
-        yield first
-
-    cols = {"record_id": F.col("record_id"), "loaded_at": F.col("loaded_at"), **carry}
-    slim = conformed.select(*[c.alias(n) for n, c in cols.items()])
-    schema = slim.schema
-    return slim.groupBy("record_id").applyInPandasWithState(
-        first_version, schema, "first_loaded_at timestamp_ntz", "append", GroupStateTimeout.NoTimeout)
-
-
 def timely(occurred_at: Column, loaded_at: Column, lateness_days: int) -> Column:
     """True when the row was loaded at most ``lateness_days`` after it occurred."""
     delay = F.timestamp_diff("MICROSECOND", occurred_at, loaded_at)
     return occurred_at.isNotNull() & (delay <= F.lit(lateness_days * MICROS_PER_DAY))
 
 
-def max_count_sink(output_dir: str):
-    """``foreachBatch`` function appending a batch's updated running counts."""
+def append_sink(output_dir: str):
+    """``foreachBatch`` function appending each micro-batch's rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output_dir)
+        batch.write.mode("append").parquet(output_dir)
 
     return write
 
 
-def read_counts(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
-    """Final counts: the largest running count written for each key."""
-    return spark.read.parquet(output_dir).groupBy(*keys).agg(F.max("n").alias("n"))
-
-
-def _run_counts(counted: DataFrame, keys: list[str], output_dir: str, checkpoint_dir: str,
-                available_now: bool):
-    running = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    writer = (running.writeStream.outputMode("update").foreachBatch(max_count_sink(output_dir))
+def _start(df: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool):
+    writer = (df.writeStream.outputMode("update").foreachBatch(append_sink(output_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -83,19 +58,49 @@ def _run_counts(counted: DataFrame, keys: list[str], output_dir: str, checkpoint
     return query
 
 
+def stream_first_versions(conformed: DataFrame, carry: dict[str, Column], output_dir: str,
+                          checkpoint_dir: str, available_now: bool = True):
+    """Keep each record's first version in state; append updated records to ``output_dir``."""
+    version = F.struct(F.col("loaded_at"), *[c.alias(n) for n, c in carry.items()])
+    firsts = conformed.groupBy("record_id").agg(F.min(version).alias("first"))
+    return _start(firsts, output_dir, checkpoint_dir, available_now)
+
+
+def stream_first_version_counts(spark: SparkSession, firsts_dir: str, keys: list[str], output_dir: str,
+                                checkpoint_dir: str, available_now: bool = True):
+    """Count each record once, through its first version, by ``keys``."""
+    schema = spark.read.parquet(firsts_dir).schema
+    firsts = spark.readStream.schema(schema).parquet(firsts_dir).dropDuplicates(["record_id"])
+    counted = firsts.where(F.col("first.counts")).select(*[F.col(f"first.{k}").alias(k) for k in keys])
+    running = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return _start(running, output_dir, checkpoint_dir, available_now)
+
+
+def read_counts(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
+    """Final counts: the largest running count written for each key."""
+    return spark.read.parquet(output_dir).groupBy(*keys).agg(F.max("n").alias("n"))
+
+
+def _run(spark: SparkSession, conformed: DataFrame, carry: dict[str, Column], keys: list[str],
+         output_dir: str, checkpoint_dir: str, available_now: bool):
+    firsts_dir = f"{output_dir}/_first_versions"
+    stream_first_versions(conformed, carry, firsts_dir, f"{checkpoint_dir}/first_versions", available_now)
+    return stream_first_version_counts(spark, firsts_dir, keys, f"{output_dir}/counts",
+                                       f"{checkpoint_dir}/counts", available_now)
+
+
 def stream_hourly_district_counts(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                                   pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                                   lateness_days: int = DEFAULT_LATENESS_DAYS, available_now: bool = True):
     """Running counts per (district, hour) of first versions loaded on time."""
     use_disk_state_store(spark)
     conformed = conform_current_feed(read_current_stream(spark, source_dir, pattern, max_files_per_trigger))
-    firsts = first_versions(conformed, {
+    carry = {
         "district": F.col("district"),
         "hour_start": F.date_trunc("hour", F.col("occurred_at")).cast("timestamp_ntz"),
         "counts": timely(F.col("occurred_at"), F.col("loaded_at"), lateness_days) & F.col("district").isNotNull(),
-    })
-    counted = firsts.where(F.col("counts")).select("district", "hour_start")
-    return _run_counts(counted, ["district", "hour_start"], output_dir, checkpoint_dir, available_now)
+    }
+    return _run(spark, conformed, carry, ["district", "hour_start"], output_dir, checkpoint_dir, available_now)
 
 
 def stream_region_daily_counts(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
@@ -106,9 +111,8 @@ def stream_region_daily_counts(spark: SparkSession, source_dir: str, output_dir:
     use_disk_state_store(spark)
     conformed = conform_current_feed(read_current_stream(spark, source_dir, pattern, max_files_per_trigger))
     inside = F.coalesce(ring_contains(F.col("lon"), F.col("lat"), ring), F.lit(False))
-    firsts = first_versions(conformed, {
+    carry = {
         "date": F.to_date("occurred_at"),
         "counts": timely(F.col("occurred_at"), F.col("loaded_at"), lateness_days) & inside,
-    })
-    counted = firsts.where(F.col("counts")).select("date")
-    return _run_counts(counted, ["date"], output_dir, checkpoint_dir, available_now)
+    }
+    return _run(spark, conformed, carry, ["date"], output_dir, checkpoint_dir, available_now)

@@ -85,7 +85,7 @@ def test_hourly_counts_independent_of_batches(spark, extracts):
         counts.stream_hourly_district_counts(spark, extracts, f"{run}/out", f"{run}/ckpt",
                                              max_files_per_trigger=per_trigger)
         counts.stream_hourly_district_counts(spark, extracts, f"{run}/out", f"{run}/ckpt")
-        got = counts.read_counts(spark, f"{run}/out", ["district", "hour_start"])
+        got = counts.read_counts(spark, f"{run}/out/counts", ["district", "hour_start"])
         assert got.columns == names
         missing, extra = diff_rows(expected, rows_of_spark(got))
         assert not missing and not extra
