@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import CATEGORY_CORRECTIONS, correct_labels
+from blotter.functions.parsing import finite_double
 from blotter.operators.conform import CANONICAL_COLUMNS, REQUIRED_VALUES
 
 MERGED_COLUMNS = ("feed", *CANONICAL_COLUMNS)
@@ -23,6 +24,15 @@ def union_feeds(legacy: DataFrame, current: DataFrame) -> DataFrame:
     return left.unionByName(right)
 
 
+def cast_coordinates(df: DataFrame, cols: Sequence[str] = ("lon", "lat"), dtype: str = "double") -> DataFrame:
+    """Coordinate text to numbers; text that is not a finite decimal becomes null.
+
+    ``dtype="float"`` reproduces 32-bit coordinates (steps of about 0.7 m
+    in longitude, enough to move a point across a polygon edge).
+    """
+    return df.withColumns({c: finite_double(F.col(c)).cast(dtype) for c in cols})
+
+
 def normalize_labels(df: DataFrame, mapping: Mapping[str, str] = CATEGORY_CORRECTIONS,
                      subset: Sequence[str] = ("category",)) -> DataFrame:
     """Apply whole-value label corrections to the ``subset`` columns only."""

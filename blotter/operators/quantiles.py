@@ -230,3 +230,14 @@ def filter_within_fences(df: DataFrame, fences: dict[str, tuple]) -> DataFrame:
             break
         cond = cond & F.col(col).between(F.lit(lo), F.lit(hi))
     return df.where(cond)
+
+
+def filter_iqr_outliers(df: DataFrame, cols: Sequence[str] = ("lon", "lat"), factor: float = 1.5,
+                        fence_source: DataFrame | None = None) -> DataFrame:
+    """Rows of ``df`` inside every column's IQR fences, bounds inclusive.
+
+    Fences come from ``fence_source`` (default ``df`` itself), all computed
+    on that unfiltered table, never on each other's result.
+    """
+    source = df if fence_source is None else fence_source
+    return filter_within_fences(df, iqr_fences(source.select(*cols), cols, factor))

@@ -27,6 +27,21 @@ PIVOT_CATEGORIES: dict[str, str] = {
 }
 
 
+def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Publish ``df`` as the temporary view ``name`` and run ``query`` on it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)
+
+
+def sort_and_limit(df: DataFrame, keys: Sequence[Column | str], limit: int | None = None) -> DataFrame:
+    """Sort by ``keys`` (columns may carry ``asc``/``desc``), optionally keeping the first rows.
+
+    With a limit Spark keeps only each task's first rows (``TakeOrderedAndProject``).
+    """
+    out = df.orderBy(*keys)
+    return out.limit(limit) if limit is not None else out
+
+
 def counts(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Row count per key combination, ``n bigint``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

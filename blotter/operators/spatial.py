@@ -48,6 +48,17 @@ def region_weekday_rows(tagged: DataFrame, weekday: int = 6) -> DataFrame:
     return tagged.where(F.col("in_region") & (weekday_of(F.col("date")) == weekday))
 
 
+def region_weekday_counts(df: DataFrame, ring: Ring = DOWNTOWN_RING, weekday: int = 6) -> DataFrame:
+    """``date, n``: rows inside the region on each date of one weekday, in date order."""
+    rows = region_weekday_rows(tag_region(df, ring), weekday)
+    return rows.groupBy("date").agg(F.count(F.lit(1)).alias("n")).orderBy("date")
+
+
+def region_flag_counts(tagged: DataFrame) -> DataFrame:
+    """``in_region, n``: rows per value of the region flag (null when a point is null)."""
+    return tagged.groupBy("in_region").agg(F.count(F.lit(1)).alias("n"))
+
+
 def area_cells(areas: DataFrame, cell: float = INDEX_CELL_SIZE) -> DataFrame:
     """One row per (area, grid cell touched by the area's bounding box).
 
