@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.calendar import weekday_of
 from blotter.operators import reports as R
 from blotter.operators.sketches import approx_distinct_per_group, heavy_hitters
 from blotter.plans.stages import INCIDENT_STAGES_SQL, IncidentTables, tables_for
@@ -274,3 +275,47 @@ def approx_busiest_categories_by_month(spark: SparkSession, data_dir: str,
     clean = tables_for(spark, data_dir, tables).clean
     keyed = clean.select(F.year("occurred_at").alias("year"), F.month("occurred_at").alias("month"), "category")
     return heavy_hitters(keyed, ["year", "month"], "category", 0.05)
+
+
+def count_by_weekday_hour(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> DataFrame:
+    """Counts by weekday (Monday = 0) and hour of day: the data behind a patrol heat map."""
+    clean = tables_for(spark, data_dir, tables).clean
+    return R.counts(clean, weekday_of(F.col("occurred_at")).alias("weekday"),
+                    F.hour("occurred_at").alias("hour")).orderBy("weekday", "hour")
+
+
+COUNT_BY_WEEKDAY_HOUR_SQL = INCIDENT_STAGES_SQL + """
+SELECT CAST(isodow(occurred_at) - 1 AS INTEGER) AS weekday, CAST(hour(occurred_at) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS n
+FROM clean GROUP BY ALL ORDER BY weekday, hour
+"""
+
+
+def busiest_location_share_by_month(spark: SparkSession, data_dir: str,
+                                    tables: IncidentTables | None = None) -> DataFrame:
+    """Per month, the exact location with most incidents and its share of the month.
+
+    Reports taken at one place (a station, say) show up as a location with
+    an outsized share.  Per-location counts are aggregated first, then each
+    month keeps its busiest location through a ``max`` over a struct of
+    (count, -lon, -lat), so ties go to the smallest longitude, then latitude.
+    """
+    clean = tables_for(spark, data_dir, tables).clean
+    per_point = R.counts(clean, F.year("occurred_at").alias("year"), F.month("occurred_at").alias("month"),
+                         "lon", "lat")
+    best = per_point.groupBy("year", "month").agg(
+        F.max(F.struct("n", (-F.col("lon")).alias("neg_lon"), (-F.col("lat")).alias("neg_lat"))).alias("top"),
+        F.sum("n").alias("month_n"))
+    return best.select("year", "month", (-F.col("top.neg_lon")).alias("lon"), (-F.col("top.neg_lat")).alias("lat"),
+                       F.col("top.n").alias("n"), F.col("month_n"),
+                       (F.col("top.n") / F.col("month_n")).alias("share")).orderBy("year", "month")
+
+
+BUSIEST_LOCATION_SHARE_BY_MONTH_SQL = INCIDENT_STAGES_SQL + """
+, g AS (SELECT CAST(year(occurred_at) AS INTEGER) AS year, CAST(month(occurred_at) AS INTEGER) AS month,
+               lon, lat, CAST(count(*) AS BIGINT) AS n FROM clean GROUP BY ALL)
+, r AS (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY n DESC, lon, lat) AS rk,
+               sum(n) OVER (PARTITION BY year, month) AS month_n FROM g)
+SELECT year, month, lon, lat, n, CAST(month_n AS BIGINT) AS month_n, CAST(n AS DOUBLE) / month_n AS share
+FROM r WHERE rk = 1 ORDER BY year, month
+"""
