@@ -47,7 +47,7 @@ def normalize_ring(ring: Ring | None) -> list[tuple[float, float]]:
     return pts
 
 
-def _edge_terms(lon: Column, lat: Column, x1, y1, x2, y2) -> tuple[Column, Column]:
+def edge_terms(lon: Column, lat: Column, x1, y1, x2, y2) -> tuple[Column, Column]:
     c = (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1)
     crossed = (((y1 <= lat) & (lat < y2) & (c > 0))
                | ((y2 <= lat) & (lat < y1) & (c < 0)))
@@ -73,7 +73,7 @@ def ring_contains(lon: Column, lat: Column, ring: Ring) -> Column:
     on_any = F.lit(False)
     for i, (x1, y1) in enumerate(pts):
         x2, y2 = pts[(i + 1) % len(pts)]
-        crossed, on_edge = _edge_terms(lon, lat, F.lit(x1), F.lit(y1), F.lit(x2), F.lit(y2))
+        crossed, on_edge = edge_terms(lon, lat, F.lit(x1), F.lit(y1), F.lit(x2), F.lit(y2))
         crossings = crossings + F.when(crossed, 1).otherwise(0)
         on_any = on_any | on_edge
     in_box = (lon > min(xs)) & (lon < max(xs)) & (lat > min(ys)) & (lat < max(ys))
@@ -97,18 +97,38 @@ def ring_has_area(ring: Column) -> Column:
     return F.coalesce(F.size(F.array_distinct(ring)) >= 3, F.lit(False))
 
 
-def ring_column_contains(lon: Column, lat: Column, ring: Column) -> Column:
+UNROLL_LIMIT = 64
+
+
+def ring_column_contains(lon: Column, lat: Column, ring: Column, max_vertices: int | None = None) -> Column:
     """Containment for a ring held in a column of ``array<struct<lon, lat>>``.
 
     The ring must already be normalised with ``closed_ring_column``; rings
-    without area contain nothing.
+    without area contain nothing.  When the largest ring size is known and
+    small, the edge tests are unrolled over vertex positions (generated
+    code, no lambda calls); otherwise a higher-order ``aggregate`` walks
+    the edges.
     """
     n = F.size(ring)
+    if max_vertices is not None and max_vertices <= UNROLL_LIMIT:
+        crossings = F.lit(0)
+        on_any = F.lit(False)
+        for i in range(max_vertices):
+            p = ring[i]
+            q = ring[F.lit(i + 1) % n]
+            crossed, on_edge = edge_terms(lon, lat, p["lon"], p["lat"], q["lon"], q["lat"])
+            present = F.lit(i) < n
+            crossings = crossings + F.when(present & crossed, 1).otherwise(0)
+            on_any = on_any | (present & F.coalesce(on_edge, F.lit(False)))
+        inside = ((crossings % 2) == 1) & ~on_any
+        return (F.when(lon.isNull() | lat.isNull(), F.lit(None).cast("boolean"))
+                .when(~ring_has_area(ring), F.lit(False))
+                .otherwise(inside))
 
     def step(acc: Column, i: Column) -> Column:
         p = ring[i]
         q = ring[(i + 1) % n]
-        crossed, on_edge = _edge_terms(lon, lat, p["lon"], p["lat"], q["lon"], q["lat"])
+        crossed, on_edge = edge_terms(lon, lat, p["lon"], p["lat"], q["lon"], q["lat"])
         return F.struct(
             (acc["crossings"] + F.when(crossed, 1).otherwise(0)).alias("crossings"),
             (acc["on_edge"] | on_edge).alias("on_edge"),

@@ -12,12 +12,14 @@ hot cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import (
     DOWNTOWN_RING,
+    UNROLL_LIMIT,
     Ring,
+    edge_terms,
     closed_ring_column,
     ring_column_contains,
     ring_contains,
@@ -63,20 +65,47 @@ def area_cells(areas: DataFrame, cell: float = INDEX_CELL_SIZE) -> DataFrame:
     """One row per (area, grid cell touched by the area's bounding box).
 
     Rings are normalised (closing vertex dropped); null rings and rings
-    without area are left out, as they contain nothing.
+    without area are left out, as they contain nothing.  Each row carries
+    the ring and its bounding box.
     """
     ring = closed_ring_column(F.col("ring"))
     prepared = (areas.select("area_id", ring.alias("ring"))
                 .where(ring_has_area(F.col("ring")))
                 .select("area_id", "ring",
-                        F.floor(F.array_min(F.col("ring.lon")) / cell).alias("x0"),
-                        F.floor(F.array_max(F.col("ring.lon")) / cell).alias("x1"),
-                        F.floor(F.array_min(F.col("ring.lat")) / cell).alias("y0"),
-                        F.floor(F.array_max(F.col("ring.lat")) / cell).alias("y1")))
+                        F.array_min(F.col("ring.lon")).alias("min_lon"),
+                        F.array_max(F.col("ring.lon")).alias("max_lon"),
+                        F.array_min(F.col("ring.lat")).alias("min_lat"),
+                        F.array_max(F.col("ring.lat")).alias("max_lat")))
     return (prepared
-            .withColumn("cell_x", F.explode(F.sequence("x0", "x1")))
-            .withColumn("cell_y", F.explode(F.sequence("y0", "y1")))
-            .select("area_id", "ring", "cell_x", "cell_y"))
+            .withColumn("cell_x", F.explode(F.sequence(F.floor(F.col("min_lon") / cell),
+                                                       F.floor(F.col("max_lon") / cell))))
+            .withColumn("cell_y", F.explode(F.sequence(F.floor(F.col("min_lat") / cell),
+                                                       F.floor(F.col("max_lat") / cell)))))
+
+
+def _edge_columns(max_vertices: int) -> dict[str, Column]:
+    """Each ring edge as four plain columns (null past the ring's last edge)."""
+    ring, n = F.col("ring"), F.size("ring")
+    cols = {}
+    for i in range(max_vertices):
+        p, q = ring[i], ring[F.lit(i + 1) % n]
+        present = F.lit(i) < n
+        for name, value in (("x1", p["lon"]), ("y1", p["lat"]), ("x2", q["lon"]), ("y2", q["lat"])):
+            cols[f"e{i}_{name}"] = F.when(present, value)
+    return cols
+
+
+def _edges_contain(lon: Column, lat: Column, max_vertices: int) -> Column:
+    """Containment from the flat edge columns, behind a bounding-box test."""
+    crossings, on_any = F.lit(0), F.lit(False)
+    for i in range(max_vertices):
+        x1, y1, x2, y2 = (F.col(f"e{i}_{k}") for k in ("x1", "y1", "x2", "y2"))
+        crossed, on_edge = edge_terms(lon, lat, x1, y1, x2, y2)
+        crossings = crossings + F.when(crossed, 1).otherwise(0)
+        on_any = on_any | F.coalesce(on_edge, F.lit(False))
+    in_box = ((lon > F.col("min_lon")) & (lon < F.col("max_lon"))
+              & (lat > F.col("min_lat")) & (lat < F.col("max_lat")))
+    return F.when(~in_box, F.lit(False)).otherwise(((crossings % 2) == 1) & ~on_any)
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame, cell: float = INDEX_CELL_SIZE,
@@ -84,17 +113,24 @@ def points_in_areas(points: DataFrame, areas: DataFrame, cell: float = INDEX_CEL
     """``points`` rows joined to every area that strictly contains them.
 
     Adds ``area_id``; a point inside overlapping areas appears once per area.
+    Rings of up to ``UNROLL_LIMIT`` vertices are tested with generated code
+    over flat edge columns; larger rings use a higher-order function.
     """
     cells = area_cells(areas, cell)
-    n_cells = cells.count()
-    if n_cells <= broadcast_rows:
+    stats = cells.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("ring")).alias("v")).first()
+    max_vertices = stats["v"] or 0
+    unrolled = max_vertices <= UNROLL_LIMIT
+    if unrolled:
+        cells = cells.withColumns(_edge_columns(max_vertices)).drop("ring")
+    if stats["n"] <= broadcast_rows:
         cells = F.broadcast(cells)
     keyed = (points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
              .withColumn("cell_x", F.floor(F.col("lon") / cell))
              .withColumn("cell_y", F.floor(F.col("lat") / cell)))
     joined = keyed.join(cells, ["cell_x", "cell_y"], "inner")
-    return (joined.where(ring_column_contains(F.col("lon"), F.col("lat"), F.col("ring")))
-            .drop("ring", "cell_x", "cell_y"))
+    lon, lat = F.col("lon"), F.col("lat")
+    inside = _edges_contain(lon, lat, max_vertices) if unrolled else ring_column_contains(lon, lat, F.col("ring"))
+    return joined.where(inside).select(*points.columns, "area_id")
 
 
 def incidents_per_area(points: DataFrame, areas: DataFrame) -> DataFrame:
