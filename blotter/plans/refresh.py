@@ -70,6 +70,7 @@ def run_refresh(spark: SparkSession, data_dir: str, output_dir: str,
         written.append((name, path))
 
     save("legacy_conformed", t.legacy)
+    t.__dict__["legacy"] = spark.read.parquet(f"{output_dir}/legacy_conformed")
     save("current_snapshot", t.snapshot)
     t.__dict__["snapshot"] = spark.read.parquet(f"{output_dir}/current_snapshot")
     t.materialize(f"{output_dir}/stages")

@@ -21,7 +21,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import drop_incomplete, normalize_labels, quarantine, union_feeds
 from blotter.operators.conform import conform_current_feed, conform_legacy_feed

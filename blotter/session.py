@@ -43,29 +43,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder; cluster sessions without one are an error, because a
     machine-local folder is not visible to other executors.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc is not None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
         current = sc.getCheckpointDir()
-        if current:
+        if not configured and current:
             configured = current.rsplit("/", 1)[0]
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="blotter-")
     sc.setCheckpointDir(local)
     return local
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a directory; return its root."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder for one run's written tables."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")

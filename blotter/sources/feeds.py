@@ -107,10 +107,12 @@ def spread(df: DataFrame) -> DataFrame:
     many files already have enough splits and are left alone, so this never
     adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_legacy_feed(spark: SparkSession, path: str, fmt: str = "parquet",
