@@ -7,6 +7,8 @@ the refresh job fits once for all hotspot reports.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,18 +56,31 @@ def _assigned(t: IncidentTables, centers: C.Centers) -> DataFrame:
     return C.assign_clusters(t.trimmed, centers, keep=("feed", "record_id", "lon", "lat", "category", "occurred_at"))
 
 
+_CLUSTER_SCHEMA = T.StructType([
+    T.StructField("cluster", T.IntegerType(), False),
+    T.StructField("center_lon", T.DoubleType(), False),
+    T.StructField("center_lat", T.DoubleType(), False),
+    T.StructField("n", T.LongType(), False),
+])
+
+
+def _trimmed_passes(t: IncidentTables, owned: bool):
+    """Cache merged and trimmed while a job makes several passes, when the job owns the tables."""
+    return t.cached("merged", "trimmed") if owned else nullcontext(t)
+
+
 def hotspot_clusters(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None,
                      k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
-    """k-means centres on incident locations with the number of incidents nearest each."""
+    """k-means centres on incident locations with the number of incidents nearest each.
+
+    The result has k rows (model-sized), so it is computed inside the job.
+    """
     t = tables_for(spark, data_dir, tables)
-    centers = hotspot_centers(t, k, seed)
-    sizes = R.counts(_assigned(t, centers), "cluster")
-    return sizes.select(
-        "cluster",
-        F.element_at(F.array(*[F.lit(c[0]) for c in centers]), F.col("cluster") + 1).alias("center_lon"),
-        F.element_at(F.array(*[F.lit(c[1]) for c in centers]), F.col("cluster") + 1).alias("center_lat"),
-        "n",
-    ).orderBy("cluster")
+    with _trimmed_passes(t, tables is None):
+        centers = hotspot_centers(t, k, seed)
+        sizes = {r.cluster: r.n for r in R.counts(_assigned(t, centers), "cluster").collect()}
+    rows = [(i, x, y, sizes.get(i, 0)) for i, (x, y) in enumerate(centers)]
+    return spark.createDataFrame(rows, _CLUSTER_SCHEMA)
 
 
 def assign_hotspot_clusters(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None,
@@ -87,8 +102,9 @@ def hotspot_cost(spark: SparkSession, data_dir: str, tables: IncidentTables | No
                  k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Summed squared distance of trimmed rows to their nearest centre, and the RMSE."""
     t = tables_for(spark, data_dir, tables)
-    centers = hotspot_centers(t, k, seed)
-    n, cost = C.cost_of(t.trimmed, {k: centers})[k]
+    with _trimmed_passes(t, tables is None):
+        centers = hotspot_centers(t, k, seed)
+        n, cost = C.cost_of(t.trimmed, {k: centers})[k]
     schema = T.StructType([T.StructField("k", T.IntegerType(), False), _CENTERS_FIELD,
                            T.StructField("n", T.LongType(), False), T.StructField("cost", T.DoubleType(), False),
                            T.StructField("rmse", T.DoubleType(), True)])
@@ -128,20 +144,25 @@ _ELBOW_SCHEMA = T.StructType([T.StructField("k", T.IntegerType(), False),
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> DataFrame:
     """For k = 2..9: fit on the sample, cost on all trimmed rows, to choose k."""
-    return _one_row(spark, _elbow(tables_for(spark, data_dir, tables), scaled=False), _ELBOW_SCHEMA)
+    t = tables_for(spark, data_dir, tables)
+    with _trimmed_passes(t, tables is None):
+        return _one_row(spark, _elbow(t, scaled=False), _ELBOW_SCHEMA)
 
 
 def kmeans_elbow_scaled(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> DataFrame:
     """The elbow sweep on standard-deviation-scaled locations (scaled units)."""
-    return _one_row(spark, _elbow(tables_for(spark, data_dir, tables), scaled=True), _ELBOW_SCHEMA)
+    t = tables_for(spark, data_dir, tables)
+    with _trimmed_passes(t, tables is None):
+        return _one_row(spark, _elbow(t, scaled=True), _ELBOW_SCHEMA)
 
 
 def hotspot_silhouette(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None,
                        k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mean silhouette of the hotspot clustering with squared Euclidean distance."""
     t = tables_for(spark, data_dir, tables)
-    centers = hotspot_centers(t, k, seed)
-    score = C.silhouette(C.assign_clusters(t.trimmed, centers, keep=("lon", "lat")))
+    with _trimmed_passes(t, tables is None):
+        centers = hotspot_centers(t, k, seed)
+        score = C.silhouette(C.assign_clusters(t.trimmed, centers, keep=("lon", "lat")))
     schema = T.StructType([T.StructField("k", T.IntegerType(), False), _CENTERS_FIELD,
                            T.StructField("silhouette", T.DoubleType(), False)])
     return _one_row(spark, [(k, [(x, y) for x, y in centers], score)], schema)

@@ -17,6 +17,7 @@ and read them back, which cuts lineage before the many reports.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -109,6 +110,25 @@ class IncidentTables:
         self.__dict__["trimmed"] = self.trimmed.persist(StorageLevel.MEMORY_AND_DISK)
         return self.trimmed
 
+    @contextmanager
+    def cached(self, *names: str):
+        """Keep the named stages (memory, spilling to disk) for several passes.
+
+        Stages derived later from a kept stage read it from the cache.  On
+        exit the cache is released; use it around jobs whose results are
+        computed inside the block.
+        """
+        kept = []
+        for name in names:
+            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+            self.__dict__[name] = df
+            kept.append(df)
+        try:
+            yield self
+        finally:
+            for df in kept:
+                df.unpersist()
+
 
 def written(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint root and read it back."""
@@ -148,7 +168,9 @@ def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows inside the interquartile fences of the merged table."""
-    return written(IncidentTables(spark, data_dir).trimmed, spark, "trimmed")
+    t = IncidentTables(spark, data_dir)
+    with t.cached("merged"):
+        return written(t.trimmed, spark, "trimmed")
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +181,9 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at the merged, clean and trimmed stages."""
     t = IncidentTables(spark, data_dir)
-    return stage_counts({"merged": t.merged, "clean": t.clean, "trimmed": t.trimmed})
+    with t.cached("merged"):
+        rows = stage_counts({"merged": t.merged, "clean": t.clean, "trimmed": t.trimmed}).collect()
+    return spark.createDataFrame(rows, "stage string, n bigint")
 
 
 def tables_for(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> IncidentTables:
