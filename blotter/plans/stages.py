@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.cleaning import drop_incomplete, normalize_labels, quarantine, union_feeds
 from blotter.operators.conform import conform_current_feed, conform_legacy_feed
+from blotter.operators.incremental import apply_extracts
 from blotter.operators.profiling import stage_counts
 from blotter.operators.quantiles import filter_within_fences, iqr_fences
 from blotter.operators.snapshot import latest_by_key
@@ -151,9 +152,16 @@ def ingest_current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return IncidentTables(spark, data_dir).current
 
 
-def current_feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of each current-feed record, written as the snapshot table."""
-    return written(IncidentTables(spark, data_dir).snapshot, spark, "current_snapshot")
+def current_feed_snapshot(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The newest version of each current-feed record, upserted into a snapshot table.
+
+    The extracts are merged into the snapshot at ``table_dir`` (a new
+    folder by default) keyed by record id: an older load never replaces a
+    newer one, and running again over the same extracts leaves the table
+    unchanged.
+    """
+    target = table_dir or f"{new_run_dir(spark, 'current_snapshot')}/snapshot"
+    return apply_extracts(spark, IncidentTables(spark, data_dir).current_source, target)
 
 
 def merge_incident_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
