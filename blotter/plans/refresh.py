@@ -9,6 +9,7 @@ written as Parquet under the run folder; the returned table lists them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -50,6 +51,12 @@ REPORT_JOBS: tuple[Job, ...] = (
     hotspots.hotspot_category_mix,
 )
 
+def _write_job(job: Job, spark: SparkSession, data_dir: str, tables: IncidentTables, output_dir: str) -> str:
+    path = f"{output_dir}/{job.__name__}"
+    job(spark, data_dir, tables).write.mode("errorifexists").parquet(path)
+    return path
+
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType(), False),
     T.StructField("name", T.StringType(), False),
@@ -59,8 +66,13 @@ SUMMARY_SCHEMA = T.StructType([
 
 
 def run_refresh(spark: SparkSession, data_dir: str, output_dir: str,
-                jobs: tuple[Job, ...] = REPORT_JOBS) -> DataFrame:
-    """Run the whole pipeline over ``data_dir``, writing every result under ``output_dir``."""
+                jobs: tuple[Job, ...] = REPORT_JOBS, parallel_jobs: int = 4) -> DataFrame:
+    """Run the whole pipeline over ``data_dir``, writing every result under ``output_dir``.
+
+    After the stages are written, the reports (independent Spark jobs over
+    the written stages) are submitted from ``parallel_jobs`` threads so
+    small jobs overlap instead of leaving executors idle.
+    """
     t = IncidentTables(spark, data_dir)
     written: list[tuple[str, str]] = []
 
@@ -78,8 +90,12 @@ def run_refresh(spark: SparkSession, data_dir: str, output_dir: str,
     save("quarantine", quarantine(t.corrected))
     t.persist_trimmed()
     try:
-        for job in jobs:
-            save(job.__name__, job(spark, data_dir, t))
+        hotspots.hotspot_centers(t)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            futures = [(job.__name__, pool.submit(_write_job, job, spark, data_dir, t, output_dir))
+                       for job in jobs]
+            for name, future in futures:
+                written.append((name, future.result()))
     finally:
         t.trimmed.unpersist()
     rows = [(i + 1, name, path, spark.read.parquet(path).count()) for i, (name, path) in enumerate(written)]
