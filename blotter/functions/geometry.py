@@ -97,33 +97,20 @@ def ring_has_area(ring: Column) -> Column:
     return F.coalesce(F.size(F.array_distinct(ring)) >= 3, F.lit(False))
 
 
+# Polygon tables whose rings have at most this many vertices are tested
+# with unrolled expressions over flat edge columns.
 UNROLL_LIMIT = 64
 
 
-def ring_column_contains(lon: Column, lat: Column, ring: Column, max_vertices: int | None = None) -> Column:
+def ring_column_contains(lon: Column, lat: Column, ring: Column) -> Column:
     """Containment for a ring held in a column of ``array<struct<lon, lat>>``.
 
     The ring must already be normalised with ``closed_ring_column``; rings
-    without area contain nothing.  When the largest ring size is known and
-    small, the edge tests are unrolled over vertex positions (generated
-    code, no lambda calls); otherwise a higher-order ``aggregate`` walks
-    the edges.
+    without area contain nothing.  A higher-order ``aggregate`` walks the
+    edges, so rings of any size work (tables of small rings are better
+    served by ``operators.spatial.points_in_areas``, which unrolls them).
     """
     n = F.size(ring)
-    if max_vertices is not None and max_vertices <= UNROLL_LIMIT:
-        crossings = F.lit(0)
-        on_any = F.lit(False)
-        for i in range(max_vertices):
-            p = ring[i]
-            q = ring[F.lit(i + 1) % n]
-            crossed, on_edge = edge_terms(lon, lat, p["lon"], p["lat"], q["lon"], q["lat"])
-            present = F.lit(i) < n
-            crossings = crossings + F.when(present & crossed, 1).otherwise(0)
-            on_any = on_any | (present & F.coalesce(on_edge, F.lit(False)))
-        inside = ((crossings % 2) == 1) & ~on_any
-        return (F.when(lon.isNull() | lat.isNull(), F.lit(None).cast("boolean"))
-                .when(~ring_has_area(ring), F.lit(False))
-                .otherwise(inside))
 
     def step(acc: Column, i: Column) -> Column:
         p = ring[i]

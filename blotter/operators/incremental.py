@@ -3,9 +3,14 @@
 Extracts are the groups of delivered rows sharing a load time.  They are
 applied in load order; each upsert keeps, per record, the newest version.
 Progress is a commit log: every committed step names the last load it
-applied and the snapshot version it wrote, so a stopped job resumes after
-the last committed load, and re-running over applied extracts changes
-nothing.
+applied, so a stopped job resumes after the last committed load, and
+re-running over applied extracts changes nothing.
+
+The snapshot is merged on read: a step writes only its own newest versions
+as a delta, and the table is the newest version per record over the last
+full copy (base) and the deltas after it.  Every ``compact_every`` deltas a
+new base is written, so a step costs in proportion to its extracts, not to
+the whole snapshot, and reads stay bounded.
 
 Consecutive loads are grouped into steps of about ``rows_per_step`` rows.
 Because the upsert is associative (the newest version wins), applying a
@@ -15,14 +20,17 @@ by one would; the grouping only sizes each Spark job for the cluster.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.conform import conform_current_feed
-from blotter.operators.snapshot import latest_by_key, upsert_latest
-from blotter.sources.commit_log import CommitLog
+from blotter.operators.snapshot import latest_by_key
+from blotter.sources.commit_log import BASE, DELTA, CommitLog
 
 DEFAULT_ROWS_PER_STEP = 20_000_000
+DEFAULT_COMPACT_EVERY = 16
 
 
 def plan_steps(load_counts: list[tuple], rows_per_step: int) -> list[tuple]:
@@ -40,8 +48,40 @@ def plan_steps(load_counts: list[tuple], rows_per_step: int) -> list[tuple]:
     return steps
 
 
+def read_versioned(spark: SparkSession, log: CommitLog) -> DataFrame | None:
+    """The table as of the newest commit: newest version per record over base and deltas."""
+    live = log.live()
+    if not live:
+        return None
+    parts = [spark.read.parquet(r["version_path"]) for r in live]
+    if len(parts) == 1 and live[0]["kind"] == BASE:
+        return parts[0]
+    return latest_by_key(reduce(lambda a, b: a.unionByName(b), parts), "record_id", "loaded_at")
+
+
+def commit_changes(spark: SparkSession, log: CommitLog, seq: int, changes: DataFrame, last_load=None,
+                   compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
+    """Commit ``changes`` (newest version per record) as step ``seq``; compact when due."""
+    live = log.live()
+    path = log.new_version_path(seq)
+    if not live:
+        changes.write.mode("errorifexists").parquet(path)
+        log.commit(seq, path, last_load, BASE)
+        return
+    deltas = sum(1 for r in live if r["kind"] == DELTA)
+    if deltas + 1 >= compact_every:
+        current = read_versioned(spark, log)
+        merged = latest_by_key(current.unionByName(changes.select(*current.columns)), "record_id", "loaded_at")
+        merged.write.mode("errorifexists").parquet(path)
+        log.commit(seq, path, last_load, BASE)
+    else:
+        changes.write.mode("errorifexists").parquet(path)
+        log.commit(seq, path, last_load, DELTA)
+
+
 def apply_extracts(spark: SparkSession, raw: DataFrame, table_dir: str,
-                   rows_per_step: int = DEFAULT_ROWS_PER_STEP, max_steps: int | None = None) -> DataFrame:
+                   rows_per_step: int = DEFAULT_ROWS_PER_STEP, max_steps: int | None = None,
+                   compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Bring the snapshot at ``table_dir`` up to date with ``raw`` and return it.
 
     ``raw`` holds delivered current-feed rows (any number of extracts, in
@@ -56,18 +96,12 @@ def apply_extracts(spark: SparkSession, raw: DataFrame, table_dir: str,
                    pending.groupBy("data_loaded_at").agg(F.count(F.lit(1)).alias("n"))
                    .orderBy("data_loaded_at").collect()]
     seq = head["seq"] if head else 0
-    snapshot = spark.read.parquet(head["version_path"]) if head else None
     for i, (first, last) in enumerate(plan_steps(load_counts, rows_per_step)):
         if max_steps is not None and i >= max_steps:
             break
         extract = pending.where(F.col("data_loaded_at").between(F.lit(first), F.lit(last)))
-        changes = latest_by_key(conform_current_feed(extract), "record_id", "loaded_at")
-        merged = changes if snapshot is None else upsert_latest(snapshot, changes)
         seq += 1
-        path = log.new_version_path(seq)
-        merged.write.mode("errorifexists").parquet(path)
-        log.commit(seq, path, last)
-        snapshot = spark.read.parquet(path)
-    if snapshot is None:
-        return conform_current_feed(raw.where(F.lit(False)))
-    return snapshot
+        commit_changes(spark, log, seq, latest_by_key(conform_current_feed(extract), "record_id", "loaded_at"),
+                       last, compact_every)
+    current = read_versioned(spark, log)
+    return current if current is not None else conform_current_feed(raw.where(F.lit(False)))

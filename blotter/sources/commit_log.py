@@ -1,11 +1,13 @@
 """A folder of small JSON commit records next to a versioned table.
 
-Jobs that rewrite a table in steps (the incremental snapshot, the streaming
-snapshot) write each new version to a fresh folder and then add one commit
-record naming it.  Readers use the newest committed version only, so a step
-that stops half-way leaves no visible trace and is simply redone; nothing
-is ever overwritten or deleted.  Records are written and read with Spark,
-so the folder can live on any file system the cluster uses.
+Jobs that change a table in steps (the incremental snapshot, the streaming
+snapshot) write each step's data to a fresh folder and then add one commit
+record naming it.  A record is either a ``base`` (a full copy of the table)
+or a ``delta`` (rows to merge over the newest base).  Readers use committed
+folders only, so a step that stops half-way leaves no visible trace and is
+simply redone; nothing is ever overwritten or deleted.  Records are written
+and read with Spark, so the folder can live on any file system the cluster
+uses.
 """
 
 from __future__ import annotations
@@ -19,11 +21,15 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
     T.StructField("version_path", T.StringType(), False),
     T.StructField("last_load", T.TimestampNTZType(), True),
+    T.StructField("kind", T.StringType(), False),
 ])
 
+BASE = "base"
+DELTA = "delta"
+
 
 class CommitLog:
-    """Commit records under ``<table_dir>/_commits``; versions under ``<table_dir>/v*``."""
+    """Commit records under ``<table_dir>/_commits``; data under ``<table_dir>/v*``."""
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
@@ -46,10 +52,16 @@ class CommitLog:
         recs = self.records()
         return recs[-1] if recs else None
 
+    def live(self) -> list:
+        """The newest base and the deltas committed after it, oldest first."""
+        recs = self.records()
+        start = max((i for i, r in enumerate(recs) if r["kind"] == BASE), default=0)
+        return recs[start:]
+
     def new_version_path(self, seq: int) -> str:
         return f"{self.table_dir}/v{seq:012d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, seq: int, version_path: str, last_load=None) -> None:
-        """Record ``version_path`` as committed version ``seq``."""
-        rec = self.spark.createDataFrame([(seq, version_path, last_load)], COMMIT_SCHEMA)
+    def commit(self, seq: int, version_path: str, last_load=None, kind: str = BASE) -> None:
+        """Record ``version_path`` as committed step ``seq``."""
+        rec = self.spark.createDataFrame([(seq, version_path, last_load, kind)], COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("errorifexists").json(f"{self.commit_dir}/{seq:012d}-{uuid.uuid4().hex[:8]}")

@@ -1,8 +1,9 @@
 """Maintain the latest-version snapshot continuously from the extract stream.
 
 Each micro-batch is reduced to its newest version per record and upserted
-into the snapshot: the new version of the table is written to a fresh
-folder and committed under the batch id.  A batch whose id is already
+into the snapshot table: the batch's versions are committed under the
+batch id as a delta merged on read (with periodic compaction into a full
+copy, see ``blotter.operators.incremental``).  A batch whose id is already
 committed is skipped, so a restart never applies a batch twice, and an
 older version arriving late never replaces a newer one.
 """
@@ -12,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.conform import conform_current_feed
-from blotter.operators.snapshot import latest_by_key, upsert_latest
+from blotter.operators.incremental import DEFAULT_COMPACT_EVERY, commit_changes, read_versioned
+from blotter.operators.snapshot import latest_by_key
 from blotter.sources.commit_log import CommitLog
 from blotter.streaming.feed_stream import read_current_stream, run_to_end
 
 
-def snapshot_upserter(table_dir: str):
+def snapshot_upserter(table_dir: str, compact_every: int = DEFAULT_COMPACT_EVERY):
     """A ``foreachBatch`` function upserting conformed rows into ``table_dir``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -27,11 +29,7 @@ def snapshot_upserter(table_dir: str):
         seq = batch_id + 1
         if head is not None and head["seq"] >= seq:
             return
-        changes = latest_by_key(batch, "record_id", "loaded_at")
-        merged = changes if head is None else upsert_latest(spark.read.parquet(head["version_path"]), changes)
-        path = log.new_version_path(seq)
-        merged.write.mode("errorifexists").parquet(path)
-        log.commit(seq, path, None)
+        commit_changes(spark, log, seq, latest_by_key(batch, "record_id", "loaded_at"), None, compact_every)
 
     return upsert
 
@@ -52,5 +50,4 @@ def stream_snapshot(spark: SparkSession, source_dir: str, table_dir: str, checkp
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest committed snapshot, or None before the first batch."""
-    head = CommitLog(spark, table_dir).latest()
-    return spark.read.parquet(head["version_path"]) if head else None
+    return read_versioned(spark, CommitLog(spark, table_dir))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.incremental import apply_extracts
+from blotter.sources.commit_log import CommitLog
 from blotter.plans.stages import IncidentTables
 from blotter.sources.feeds import MissingColumnsError, read_current_feed, read_legacy_feed, scan_csv
 from blotter.streaming import first_version_counts as counts
@@ -116,3 +117,13 @@ def test_csv_quoting_and_empty_fields(spark):
         fh.write('a,b,c\n"x, y",,""\n')
     row = scan_csv(spark, path).first()
     assert (row.a, row.b, row.c) == ("x, y", None, None)
+
+
+def test_incremental_apply_with_compaction(spark, expected_snapshot):
+    raw = IncidentTables(spark, data_dir("sf0.001")).current_source
+    table = tempfile.mkdtemp(prefix="incremental-compact-") + "/snapshot"
+    apply_extracts(spark, raw, table, rows_per_step=100, max_steps=3, compact_every=2)
+    done = apply_extracts(spark, raw, table, rows_per_step=100, compact_every=2)
+    assert same_rows(done.collect(), expected_snapshot)
+    kinds = [r["kind"] for r in CommitLog(spark, table).records()]
+    assert kinds.count("base") >= 2 and "delta" in kinds
