@@ -8,7 +8,7 @@ on every row), the parts are cut at fixed positions and assembled with
 30 February.  Numbers are checked for plain decimal characters before
 casting, because Spark's cast also accepts Java-style suffixes (``1.5d``)
 and ``NaN``/``Infinity``.  The regular expressions below state the same
-formats for readers and for reference SQL.
+formats for readers and for expected-result SQL.
 """
 
 from __future__ import annotations

@@ -199,8 +199,8 @@ def tables_for(spark: SparkSession, data_dir: str, tables: IncidentTables | None
     return tables if tables is not None else IncidentTables(spark, data_dir)
 
 
-# Reference SQL (DuckDB dialect) for the stages, over views named after the
-# source tables.  Query-specific reference SQL appends a final SELECT.
+# Expected-result SQL (DuckDB dialect) for the stages, over views named after the
+# source tables.  Query-specific expected-result SQL appends a final SELECT.
 INCIDENT_STAGES_SQL = r"""
 WITH legacy AS (
   SELECT pd_id AS record_id, incidnt_num AS incident_id, category, pd_district AS district,

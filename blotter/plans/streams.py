@@ -59,7 +59,7 @@ def apply_feed_extracts_incrementally(spark: SparkSession, data_dir: str) -> Dat
     return apply_extracts(spark, raw, f"{run}/snapshot")
 
 
-# Reference SQL (DuckDB) for the final result of each stream over all extracts.
+# Expected-result SQL (DuckDB) for the final result of each stream over all extracts.
 LANDED_VERSIONS_SQL = INCIDENT_STAGES_SQL + \
     "SELECT DISTINCT record_id, incident_id, category, district, lon, lat, occurred_at, loaded_at FROM current_conformed"
 STREAMED_SNAPSHOT_SQL = CURRENT_SNAPSHOT_SQL

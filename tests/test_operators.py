@@ -86,6 +86,7 @@ def test_peak_hour_ties_to_smallest(spark):
 
 
 def blobs(n_per=200, seed=5):
+    # Made-up incident locations for the test: three square clusters.
     rnd = random.Random(seed)
     centers = [(-122.48, 37.765), (-122.42, 37.715), (-122.402, 37.793)]
     return [(c[0] + rnd.uniform(-0.005, 0.005), c[1] + rnd.uniform(-0.005, 0.005), i)

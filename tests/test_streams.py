@@ -113,6 +113,7 @@ def test_csv_round_trip(spark):
 
 def test_csv_quoting_and_empty_fields(spark):
     path = tempfile.mkdtemp(prefix="csvq-") + "/f.csv"
+    # A made-up three-column file: a quoted delimiter, an empty and a quoted empty field.
     with open(path, "w") as fh:
         fh.write('a,b,c\n"x, y",,""\n')
     row = scan_csv(spark, path).first()
