@@ -5,7 +5,7 @@ Points are tested against polygons with native expressions
 grid-indexed equi-join, never a cross join: each polygon is listed under
 every grid cell its bounding box touches, each point looks up its own cell,
 and only the polygons of that cell are tested exactly.  The polygon side is
-broadcast when its row count, checked before planning, is under a limit;
+broadcast when its size, measured before planning, is under a limit;
 otherwise both sides shuffle on the cell and adaptive execution splits a
 hot cell.
 """
@@ -29,7 +29,7 @@ from blotter.functions.calendar import weekday_of
 
 DEFAULT_CELL_SIZE = 0.005
 INDEX_CELL_SIZE = 0.01
-BROADCAST_CELL_ROWS = 200_000
+BROADCAST_CELL_BYTES = 64 * 1024 * 1024
 
 
 def tag_region(df: DataFrame, ring: Ring = DOWNTOWN_RING,
@@ -109,7 +109,7 @@ def _edges_contain(lon: Column, lat: Column, max_vertices: int) -> Column:
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame, cell: float = INDEX_CELL_SIZE,
-                    broadcast_rows: int = BROADCAST_CELL_ROWS) -> DataFrame:
+                    broadcast_bytes: int = BROADCAST_CELL_BYTES) -> DataFrame:
     """``points`` rows joined to every area that strictly contains them.
 
     Adds ``area_id``; a point inside overlapping areas appears once per area.
@@ -122,7 +122,8 @@ def points_in_areas(points: DataFrame, areas: DataFrame, cell: float = INDEX_CEL
     unrolled = max_vertices <= UNROLL_LIMIT
     if unrolled:
         cells = cells.withColumns(_edge_columns(max_vertices)).drop("ring")
-    if stats["n"] <= broadcast_rows:
+    # Size of the polygon side: one row per (area, cell) holding its edges.
+    if stats["n"] * (32 * max_vertices + 64) <= broadcast_bytes:
         cells = F.broadcast(cells)
     keyed = (points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
              .withColumn("cell_x", F.floor(F.col("lon") / cell))

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from blotter.operators import clustering as C
 from blotter.operators import reports as R
+from blotter.operators import spatial as S
 from blotter.operators.cleaning import drop_incomplete, quarantine
 from blotter.operators.quantiles import exact_quantiles, iqr_fences, filter_within_fences
 from blotter.operators.snapshot import latest_by_key, upsert_latest
 from blotter.operators.sketches import approx_group_quantiles, heavy_hitters
+from blotter.plans.stages import IncidentTables
+from tests.conftest import data_dir
 
 
 def brute_quantile(values, p):
@@ -166,3 +169,15 @@ def test_kll_quantiles_are_data_values(spark):
     r = approx_group_quantiles(df, "category", "delay_hours").first()
     assert r.n == 1000 and abs(r.p50 - 500) <= 10 and abs(r.p90 - 900) <= 10
     assert r.p50 == int(r.p50)
+
+
+def test_area_membership_paths_agree(spark, monkeypatch):
+    t = IncidentTables(spark, data_dir("sf0.001"))
+    points = t.clean.select("feed", "record_id", "lon", "lat")
+    default = S.points_in_areas(points, t.study_areas)
+    shuffled = S.points_in_areas(points, t.study_areas, broadcast_bytes=0)
+    monkeypatch.setattr(S, "UNROLL_LIMIT", 2)
+    looped = S.points_in_areas(points, t.study_areas)
+    base = sorted(tuple(r) for r in default.collect())
+    assert base and base == sorted(tuple(r) for r in shuffled.collect())
+    assert base == sorted(tuple(r) for r in looped.collect())
