@@ -108,14 +108,31 @@ def _edges_contain(lon: Column, lat: Column, max_vertices: int) -> Column:
     return F.when(~in_box, F.lit(False)).otherwise(((crossings % 2) == 1) & ~on_any)
 
 
-def points_in_areas(points: DataFrame, areas: DataFrame, cell: float = INDEX_CELL_SIZE,
+def index_cell_size(areas: DataFrame) -> float:
+    """Grid cell for the polygon index: half the median bounding-box extent.
+
+    A typical polygon then spans about three cells a side, so the index
+    stays small while each point meets only the few polygons near it.
+    """
+    ring = F.col("ring")
+    extent = F.greatest(F.array_max(ring["lon"]) - F.array_min(ring["lon"]),
+                        F.array_max(ring["lat"]) - F.array_min(ring["lat"]))
+    median = (areas.where(ring_has_area(ring)).agg(F.percentile_approx(extent, 0.5).alias("m")).first()["m"])
+    if not median or median <= 0:
+        return INDEX_CELL_SIZE
+    return float(min(max(median / 2.0, 1e-5), 10.0))
+
+
+def points_in_areas(points: DataFrame, areas: DataFrame, cell: float | None = None,
                     broadcast_bytes: int = BROADCAST_CELL_BYTES) -> DataFrame:
     """``points`` rows joined to every area that strictly contains them.
 
     Adds ``area_id``; a point inside overlapping areas appears once per area.
-    Rings of up to ``UNROLL_LIMIT`` vertices are tested with generated code
-    over flat edge columns; larger rings use a higher-order function.
+    ``cell`` is the index grid (default: from the polygons' sizes).  Rings
+    of up to ``UNROLL_LIMIT`` vertices are tested with generated code over
+    flat edge columns; larger rings use a higher-order function.
     """
+    cell = cell or index_cell_size(areas)
     cells = area_cells(areas, cell)
     stats = cells.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("ring")).alias("v")).first()
     max_vertices = stats["v"] or 0
