@@ -129,3 +129,15 @@ def test_counts_sum_to_clean_rows(spark, tables):
         assert fn(spark, tables.data_dir, tables).agg(F.sum("n")).first()[0] == n
     stages = {r.stage: r.n for r in stage_row_counts(spark, tables.data_dir).collect()}
     assert stages["merged"] >= stages["clean"] >= stages["trimmed"]
+
+
+def test_refresh_writes_every_result(spark, tmp_path):
+    from blotter.plans.refresh import REPORT_JOBS, run_refresh
+    out = str(tmp_path / "refresh")
+    summary = {r.name: r for r in run_refresh(spark, data_dir("sf0.001"), out).collect()}
+    for name in ("merged", "clean", "trimmed", "quarantine", "legacy_conformed", "current_snapshot"):
+        assert name in summary
+    assert all(job.__name__ in summary for job in REPORT_JOBS)
+    written = spark.read.parquet(summary["count_by_category"].path)
+    direct = reports.count_by_category(spark, data_dir("sf0.001"))
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, direct.collect()))
