@@ -140,17 +140,26 @@ def top_district_drilldown(df: DataFrame, k: int = 3) -> DataFrame:
 def mean_cell_count(cells: DataFrame, by: str) -> DataFrame:
     """Mean of the non-empty cells' ``n`` per ``by`` value with a 95% interval.
 
-    ``ci = mean -/+ 1.96 * s / sqrt(n_cells)``; null for a single cell.
+    ``ci = mean -/+ 1.96 * s / sqrt(n_cells)``; null for a single cell.  The
+    sample variance comes from exact integer sums,
+    ``(c * sum(n^2) - sum(n)^2) / (c * (c - 1))``, so it carries no
+    floating-point cancellation and does not depend on the order rows are
+    added in.
     """
+    exact = "decimal(38,0)"
     agg = cells.groupBy(by).agg(
         F.count(F.lit(1)).alias("n_cells"),
-        F.avg(F.col("n").cast("double")).alias("mean"),
-        F.stddev_samp(F.col("n").cast("double")).alias("s"),
+        F.sum(F.col("n").cast(exact)).alias("s1"),
+        F.sum((F.col("n") * F.col("n")).cast(exact)).alias("s2"),
     )
-    half = F.when(F.col("n_cells") > 1, F.lit(1.96) * F.col("s") / F.sqrt(F.col("n_cells")))
-    return agg.select(by, "n_cells", "mean",
-                      (F.col("mean") - half).alias("ci_lo"),
-                      (F.col("mean") + half).alias("ci_hi")).orderBy(by)
+    c = F.col("n_cells")
+    mean = F.col("s1").cast("double") / c
+    spread = (c.cast(exact) * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
+    sd = F.sqrt(spread / (c * (c - 1)).cast("double"))
+    half = F.when(c > 1, F.lit(1.96) * sd / F.sqrt(c.cast("double")))
+    return agg.select(by, "n_cells", mean.alias("mean"),
+                      (mean - half).alias("ci_lo"),
+                      (mean + half).alias("ci_hi")).orderBy(by)
 
 
 def pivot_year_month(monthly: DataFrame) -> DataFrame:

@@ -134,11 +134,14 @@ def mean_cell_count_by_hour(spark: SparkSession, data_dir: str, tables: Incident
 
 def _mean_cells_sql(by: str) -> str:
     return INCIDENT_STAGES_SQL + ", " + _DRILLDOWN + f"""
-, g AS (SELECT {by}, count(*) AS n_cells, avg(n) AS mean, stddev_samp(n) AS s FROM cells GROUP BY {by})
-SELECT {by}, CAST(n_cells AS BIGINT) AS n_cells, mean,
-       CASE WHEN n_cells > 1 THEN mean - 1.96 * s / sqrt(n_cells) END AS ci_lo,
-       CASE WHEN n_cells > 1 THEN mean + 1.96 * s / sqrt(n_cells) END AS ci_hi
-FROM g ORDER BY {by}
+, g AS (SELECT {by}, count(*) AS c, CAST(sum(n) AS HUGEINT) AS s1, CAST(sum(n * n) AS HUGEINT) AS s2
+        FROM cells GROUP BY {by})
+, m AS (SELECT {by}, c, CAST(s1 AS DOUBLE) / c AS mean,
+               sqrt(CAST(c * s2 - s1 * s1 AS DOUBLE) / CAST(c * (c - 1) AS DOUBLE)) AS sd FROM g)
+SELECT {by}, CAST(c AS BIGINT) AS n_cells, mean,
+       CASE WHEN c > 1 THEN mean - 1.96e0 * sd / sqrt(CAST(c AS DOUBLE)) END AS ci_lo,
+       CASE WHEN c > 1 THEN mean + 1.96e0 * sd / sqrt(CAST(c AS DOUBLE)) END AS ci_hi
+FROM m ORDER BY {by}
 """
 
 
