@@ -127,3 +127,20 @@ def ring_column_contains(lon: Column, lat: Column, ring: Column) -> Column:
     return (F.when(lon.isNull() | lat.isNull(), F.lit(None).cast("boolean"))
             .when(~ring_has_area(ring), F.lit(False))
             .otherwise(inside))
+
+
+def ring_area(ring: Column) -> Column:
+    """Planar area of a ring column (shoelace formula, square degrees).
+
+    The ring must already be normalised with ``closed_ring_column``; a null
+    ring or one without area gives 0.
+    """
+    n = F.size(ring)
+
+    def step(acc: Column, i: Column) -> Column:
+        p = ring[i]
+        q = ring[(i + 1) % n]
+        return acc + (p["lon"] * q["lat"] - q["lon"] * p["lat"])
+
+    twice = F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0.0), step)
+    return F.when(ring_has_area(ring), F.abs(twice) / F.lit(2.0)).otherwise(F.lit(0.0))

@@ -43,7 +43,7 @@ REPORT_JOBS: tuple[Job, ...] = (
     spatial.tag_downtown, spatial.downtown_incidents, spatial.sunday_downtown_incidents,
     spatial.sunday_downtown_counts, spatial.downtown_flag_counts, spatial.incidents_per_study_area,
     spatial.study_area_top_categories, spatial.study_area_monthly_counts, spatial.density_grid,
-    spatial.hottest_grid_cells,
+    spatial.hottest_grid_cells, spatial.study_area_density_ranking,
     hotspots.location_features, hotspots.scaled_location_features, hotspots.sample_incidents,
     hotspots.hotspot_clusters, hotspots.assign_hotspot_clusters, hotspots.hotspot_cost,
     hotspots.kmeans_elbow, hotspots.kmeans_elbow_scaled, hotspots.hotspot_silhouette,

@@ -119,3 +119,13 @@ def test_degenerate_ring_contains_nothing(spark):
                                "lon double, lat double, ring array<struct<lon: double, lat: double>>")
     got = [r[0] for r in df.select(ring_column_contains(F.col("lon"), F.col("lat"), F.col("ring"))).collect()]
     assert got == [False, False, False]
+
+
+def test_ring_area(spark):
+    from blotter.functions.geometry import closed_ring_column, ring_area
+    square = [{"lon": x, "lat": y} for x, y in SQUARE]
+    line = [{"lon": 0.0, "lat": 0.0}, {"lon": 1.0, "lat": 1.0}, {"lon": 2.0, "lat": 2.0}]
+    rings = [(square,), (square[::-1],), (square + [square[0]],), (line,), (None,)]
+    df = spark.createDataFrame(rings, "ring array<struct<lon: double, lat: double>>")
+    got = [r[0] for r in df.select(ring_area(closed_ring_column(F.col("ring")))).collect()]
+    assert got == [16.0, 16.0, 16.0, 0.0, 0.0]
