@@ -39,7 +39,7 @@ REPORT_JOBS: tuple[Job, ...] = (
     feed_history.report_delay_by_category, feed_history.late_arrivals_by_load_month,
     feed_history.approx_report_delay_quantiles, feed_history.resolution_rate_by_category,
     feed_history.resolution_mix_by_district, reports.count_by_weekday_hour,
-    reports.busiest_location_share_by_month,
+    reports.busiest_location_share_by_month, reports.category_trend_by_district,
     spatial.tag_downtown, spatial.downtown_incidents, spatial.sunday_downtown_incidents,
     spatial.sunday_downtown_counts, spatial.downtown_flag_counts, spatial.incidents_per_study_area,
     spatial.study_area_top_categories, spatial.study_area_monthly_counts, spatial.density_grid,

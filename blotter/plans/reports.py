@@ -322,3 +322,26 @@ BUSIEST_LOCATION_SHARE_BY_MONTH_SQL = INCIDENT_STAGES_SQL + """
 SELECT year, month, lon, lat, n, CAST(month_n AS BIGINT) AS month_n, CAST(n AS DOUBLE) / month_n AS share
 FROM r WHERE rk = 1 ORDER BY year, month
 """
+
+
+def category_trend_by_district(spark: SparkSession, data_dir: str,
+                               tables: IncidentTables | None = None) -> DataFrame:
+    """Year-over-year change of each category's count within each district.
+
+    One row per (district, category, year) whose count and the previous
+    year's count are both non-zero; ``change`` is the fraction of change.
+    """
+    clean = tables_for(spark, data_dir, tables).clean
+    yearly = R.counts(clean, "district", "category", F.year("occurred_at").alias("year"))
+    prev = yearly.select("district", "category", (F.col("year") + 1).alias("year"), F.col("n").alias("prev_n"))
+    return (yearly.join(prev, ["district", "category", "year"], "inner")
+            .select("district", "category", "year", "n", "prev_n",
+                    ((F.col("n") - F.col("prev_n")) / F.col("prev_n")).alias("change")))
+
+
+CATEGORY_TREND_BY_DISTRICT_SQL = INCIDENT_STAGES_SQL + """
+, y AS (SELECT district, category, CAST(year(occurred_at) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n
+        FROM clean GROUP BY ALL)
+SELECT a.district, a.category, a.year, a.n, b.n AS prev_n, CAST(a.n - b.n AS DOUBLE) / b.n AS change
+FROM y a JOIN y b ON b.district = a.district AND b.category = a.category AND b.year = a.year - 1
+"""
