@@ -7,6 +7,7 @@ the refresh job fits once for all hotspot reports.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 
 from pyspark import StorageLevel
@@ -201,3 +202,28 @@ def hotspot_category_mix(spark: SparkSession, data_dir: str, tables: IncidentTab
     t = tables_for(spark, data_dir, tables)
     counted = R.counts(_assigned(t, hotspot_centers(t)), "cluster", "category")
     return R.top_n_per_group(counted, "cluster", "category", 3)
+
+
+def hotspot_drift_by_year(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None,
+                          k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
+    """k-means hotspot centres fitted separately for each year, to see whether hotspots move.
+
+    One row per (year, cluster): clusters are numbered within each year by
+    centre longitude, then latitude; ``n`` counts that year's trimmed rows
+    nearest the centre.  The years' fits run as concurrent jobs.
+    """
+    t = tables_for(spark, data_dir, tables)
+    with _trimmed_passes(t, tables is None):
+        points = t.trimmed.select(F.year("occurred_at").alias("year"), "lon", "lat")
+        years = sorted(r.year for r in points.select("year").distinct().collect())
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(years)))) as pool:
+            futures = {y: pool.submit(C.fit_centers, points.where(F.col("year") == y), k, seed) for y in years}
+            fits = {y: f.result() for y, f in futures.items()}
+        rows = []
+        for y, centers in fits.items():
+            cluster, _ = C.nearest_center(F.col("lon"), F.col("lat"), centers)
+            sizes = {r.c: r.n for r in points.where(F.col("year") == y).groupBy(cluster.alias("c"))
+                     .agg(F.count(F.lit(1)).alias("n")).collect()}
+            rows += [(y, i, cx, cy, sizes.get(i, 0)) for i, (cx, cy) in enumerate(centers)]
+    schema = T.StructType([T.StructField("year", T.IntegerType(), False), *_CLUSTER_SCHEMA.fields])
+    return spark.createDataFrame(rows, schema)

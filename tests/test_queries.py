@@ -141,3 +141,18 @@ def test_refresh_writes_every_result(spark, tmp_path):
     written = spark.read.parquet(summary["count_by_category"].path)
     direct = reports.count_by_category(spark, data_dir("sf0.001"))
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_hotspot_drift_by_year_laws(spark, tables):
+    rows = hotspots.hotspot_drift_by_year(spark, tables.data_dir, tables).collect()
+    per_year: dict = {}
+    for r in rows:
+        per_year.setdefault(r.year, []).append(r)
+    totals = {r.year: r.n for r in tables.trimmed.groupBy(F.year("occurred_at").alias("year"))
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert set(per_year) == set(totals)
+    for year, clusters in per_year.items():
+        assert [c.cluster for c in clusters] == [0, 1, 2]
+        centers = [(c.center_lon, c.center_lat) for c in clusters]
+        assert centers == sorted(centers)
+        assert sum(c.n for c in clusters) == totals[year]
