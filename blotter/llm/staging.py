@@ -6,8 +6,10 @@ so a lost executor costs only the tasks that it ran.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,3 +78,37 @@ def block_pairs(df: DataFrame, group: Sequence[str], row_id: str, block_rows: in
     return (rows.join(near, keys).withColumn("_own", own)
             .withColumn("block", name(c, F.col("_own"))).withColumn("block_pair", F.explode(pairs))
             .drop("_class", "_blocks", "_above", "_below", "_own"))
+
+
+def map_blocks(df: DataFrame, keys: Sequence[str], compute: Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]],
+               schema: str) -> DataFrame:
+    """Call ``compute`` with the columns of each bounded set of rows that share ``keys``.
+
+    Like a grouped pandas function, but thousands of small groups cost one
+    pass over each partition and not one call of the worker each.
+    """
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest: pd.DataFrame | None = None
+        for frame in _with_end(frames):
+            last = frame is None
+            if not last:
+                rest = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+            if rest is None or not len(rest):
+                continue
+            key = rest["_run"].to_numpy()
+            edges = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1)] + [len(rest)] * last
+            columns = {c: rest[c].to_numpy() for c in rest.columns}
+            out = [compute({c: v[a:b] for c, v in columns.items()}) for a, b in zip(edges[:-1], edges[1:])]
+            if out:
+                yield pd.DataFrame({n: np.concatenate([o[n] for o in out]) for n in names})
+            rest = rest.iloc[edges[-1]:]
+
+    keyed = df.withColumn("_run", F.concat_ws("|", *keys))
+    return keyed.repartition("_run").sortWithinPartitions("_run").mapInPandas(run, schema)
+
+
+def _with_end(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
+    yield from frames
+    yield None
