@@ -27,9 +27,9 @@ SHINGLE = 5
 LEAST_WORDS = 50
 NEIGHBOURS = 24
 PARAGRAPH = LEAST_WORDS - NEIGHBOURS + 1
-#: Bands of two minimum hashes: paragraphs of similarity 0.8 meet with
-#: probability 0.87, a passage of several paragraphs nearly always.
-BANDS, ROWS = 2, 2
+#: A band of two minimum hashes: paragraphs of similarity 0.8 meet with
+#: probability 0.64, a passage of several paragraphs nearly always.
+BANDS, ROWS = 1, 2
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -52,18 +52,23 @@ def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
 
 
 def paragraph_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each distinct paragraph, and its keys: of all its words, and of each band."""
+    """First word of each distinct paragraph, and its keys.
+
+    The keys stand for all its words, for those and the next paragraph's, and
+    for each band of minimum hashes.
+    """
     shingles = shingle_hashes(word_hashes(text)[0], SHINGLE)
     inside = PARAGRAPH - SHINGLE + 1
     starts = paragraph_starts(shingles)
     starts = starts[starts + inside <= len(shingles)]
     if not len(starts):
-        return starts, np.empty((0, 1 + BANDS), np.int64)
+        return starts, np.empty((0, 2 + BANDS), np.int64)
     rows = shingles[starts[:, None] + np.arange(inside)]
     weights = mix(np.arange(1, inside + 1, dtype=np.uint64))
-    keys = [mix((rows * weights).sum(axis=1, dtype=np.uint64))]
-    _, first = np.unique(keys[0], return_index=True)
-    rows, keys, starts = rows[first], [keys[0][first]], starts[first]
+    whole = mix((rows * weights).sum(axis=1, dtype=np.uint64))
+    both = mix(whole * np.uint64(0x9E3779B97F4A7C15) + np.append(whole[1:], np.uint64(0)))
+    _, first = np.unique(whole, return_index=True)
+    rows, keys, starts = rows[first], [whole[first], both[first]], starts[first]
     for band in range(BANDS):
         key = np.full(len(rows), band + 1, np.uint64)
         for k in range(ROWS):
@@ -128,9 +133,10 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEA
     """
     docs = docs.select("doc_id", "text")
     paragraphs = stage(_paragraphs(docs), "passage-paragraphs")
-    shared = (paragraphs.groupBy("key").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("last"))
-              .where("first.doc_id < last"))
-    pairs = stage(paragraphs.join(shared, "key").where("doc_id > first.doc_id")
+    often = paragraphs.groupBy("key").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("key")
+    shared = stage(paragraphs.join(often, "key"), "passage-shared")
+    first = shared.groupBy("key").agg(F.min(F.struct("doc_id", "word")).alias("first"))
+    pairs = stage(shared.join(first, "key").where("doc_id > first.doc_id")
                   .groupBy("doc_id", F.col("first.doc_id").alias("kept_doc_id"))
                   .agg(F.collect_set(F.struct("word", F.col("first.word").alias("other"))).alias("places")), "passage-pairs")
 
