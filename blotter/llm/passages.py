@@ -125,8 +125,9 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEA
 
     A passage of ``least`` words or more that an earlier document (by doc_id)
     holds too, word for word or with a Jaccard ``similarity`` of its 5-word
-    shingles, is to be removed; ``kept_doc_id`` is that document and
-    ``cluster_id`` the first one linked through repeated passages.  The first
+    shingles, is to be removed; ``kept_doc_id`` is that document (a row for
+    each that is found) and ``cluster_id`` the first one linked through
+    repeated passages.  The first
     document with a passage keeps it.  Null, empty and shorter texts have no
     passages, and repeats within one document don't count.  Start and end are
     places in the text's UTF-8 bytes.  ``docs`` needs distinct doc_ids.
