@@ -2,9 +2,9 @@
 
 Extracts are the groups of delivered rows sharing a load time.  They are
 applied in load order; each upsert keeps, per record, the newest version.
-Progress is a commit log: every committed step names the last load it
-applied, so a stopped job resumes after the last committed load, and
-re-running over applied extracts changes nothing.
+Progress is a commit log: every committed step names the loads it applied,
+so a stopped job resumes with the loads still missing, an extract that
+arrives after newer ones is applied too, and re-running changes nothing.
 
 The snapshot is merged on read: a step writes only its own newest versions
 as a delta, and the table is the newest version per record over the last
@@ -12,10 +12,9 @@ full copy (base) and the deltas after it.  Every ``compact_every`` deltas a
 new base is written, so a step costs in proportion to its extracts, not to
 the whole snapshot, and reads stay bounded.
 
-Consecutive loads are grouped into steps of about ``rows_per_step`` rows.
-Because the upsert is associative (the newest version wins), applying a
-group of loads in one step gives exactly the table that applying them one
-by one would; the grouping only sizes each Spark job for the cluster.
+Each step applies ``loads_per_step`` loads.  Because the upsert keeps the
+newest version, applying several loads in one step gives exactly the table
+that applying them one by one would.
 """
 
 from __future__ import annotations
@@ -29,25 +28,11 @@ from blotter.operators.conform import conform_current_feed
 from blotter.operators.snapshot import latest_by_key
 from blotter.sources.commit_log import BASE, DELTA, CommitLog
 
-DEFAULT_ROWS_PER_STEP = 20_000_000
+#: About three months of daily extracts.
+DEFAULT_LOADS_PER_STEP = 100
 DEFAULT_COMPACT_EVERY = 16
 
 
-def plan_steps(load_counts: list[tuple], rows_per_step: int) -> list[tuple]:
-    """Group ``[(load_time, rows)]`` (in load order) into ``[(first, last)]`` steps."""
-    steps, start, rows = [], None, 0
-    for load, n in load_counts:
-        if start is None:
-            start = load
-        rows += n
-        if rows >= rows_per_step:
-            steps.append((start, load))
-            start, rows = None, 0
-    if start is not None:
-        steps.append((start, load_counts[-1][0]))
-    return steps
-
-
 def read_versioned(spark: SparkSession, log: CommitLog) -> DataFrame | None:
     """The table as of the newest commit: newest version per record over base and deltas."""
     live = log.live()
@@ -59,28 +44,28 @@ def read_versioned(spark: SparkSession, log: CommitLog) -> DataFrame | None:
     return latest_by_key(reduce(lambda a, b: a.unionByName(b), parts), "record_id", "loaded_at")
 
 
-def commit_changes(spark: SparkSession, log: CommitLog, seq: int, changes: DataFrame, last_load=None,
+def commit_changes(spark: SparkSession, log: CommitLog, seq: int, changes: DataFrame, loads: list | None = None,
                    compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
     """Commit ``changes`` (newest version per record) as step ``seq``; compact when due."""
     live = log.live()
     path = log.new_version_path(seq)
     if not live:
         changes.write.mode("errorifexists").parquet(path)
-        log.commit(seq, path, last_load, BASE)
+        log.commit(seq, path, loads, BASE)
         return
     deltas = sum(1 for r in live if r["kind"] == DELTA)
     if deltas + 1 >= compact_every:
         current = read_versioned(spark, log)
         merged = latest_by_key(current.unionByName(changes.select(*current.columns)), "record_id", "loaded_at")
         merged.write.mode("errorifexists").parquet(path)
-        log.commit(seq, path, last_load, BASE)
+        log.commit(seq, path, loads, BASE)
     else:
         changes.write.mode("errorifexists").parquet(path)
-        log.commit(seq, path, last_load, DELTA)
+        log.commit(seq, path, loads, DELTA)
 
 
 def apply_extracts(spark: SparkSession, raw: DataFrame, table_dir: str,
-                   rows_per_step: int = DEFAULT_ROWS_PER_STEP, max_steps: int | None = None,
+                   loads_per_step: int = DEFAULT_LOADS_PER_STEP, max_steps: int | None = None,
                    compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Bring the snapshot at ``table_dir`` up to date with ``raw`` and return it.
 
@@ -89,19 +74,17 @@ def apply_extracts(spark: SparkSession, raw: DataFrame, table_dir: str,
     scheduled job with a time budget would.
     """
     log = CommitLog(spark, table_dir)
-    head = log.latest()
-    last_load = head["last_load"] if head else None
-    pending = raw if last_load is None else raw.where(F.col("data_loaded_at") > F.lit(last_load))
-    load_counts = [(r["data_loaded_at"], r["n"]) for r in
-                   pending.groupBy("data_loaded_at").agg(F.count(F.lit(1)).alias("n"))
-                   .orderBy("data_loaded_at").collect()]
-    seq = head["seq"] if head else 0
-    for i, (first, last) in enumerate(plan_steps(load_counts, rows_per_step)):
-        if max_steps is not None and i >= max_steps:
-            break
-        extract = pending.where(F.col("data_loaded_at").between(F.lit(first), F.lit(last)))
+    records = log.records()
+    applied = {load for r in records for load in r["loads"] or []}
+    loads = [r[0] for r in raw.select("data_loaded_at").distinct().collect()]
+    pending = sorted(load for load in loads if load is not None and load not in applied)
+    seq = records[-1]["seq"] if records else 0
+    steps = [pending[i:i + loads_per_step] for i in range(0, len(pending), loads_per_step)]
+    for step in steps[:max_steps]:
+        # The range reaches the scan; loads inside it that were applied before change nothing.
+        extract = raw.where(F.col("data_loaded_at").between(F.lit(step[0]), F.lit(step[-1])))
         seq += 1
         commit_changes(spark, log, seq, latest_by_key(conform_current_feed(extract), "record_id", "loaded_at"),
-                       last, compact_every)
+                       step, compact_every)
     current = read_versioned(spark, log)
     return current if current is not None else conform_current_feed(raw.where(F.lit(False)))

@@ -150,7 +150,7 @@ def mean_cell_count(cells: DataFrame, by: str) -> DataFrame:
     agg = cells.groupBy(by).agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.sum(F.col("n").cast(exact)).alias("s1"),
-        F.sum((F.col("n") * F.col("n")).cast(exact)).alias("s2"),
+        F.sum((F.col("n").cast("decimal(19,0)") * F.col("n").cast("decimal(19,0)")).cast(exact)).alias("s2"),
     )
     c = F.col("n_cells")
     mean = F.col("s1").cast("double") / c

@@ -16,13 +16,14 @@ from pyspark.sql import types as T
 
 from blotter.operators.cleaning import quarantine
 from blotter.plans import feed_history, hotspots, profiles, reports, spatial
-from blotter.plans.stages import IncidentTables
+from blotter.plans.stages import IncidentTables, stage_row_counts
 from blotter.session import new_run_dir
 
 Job = Callable[..., DataFrame]
 
 # Every batch report, in the order the refresh writes them.
 REPORT_JOBS: tuple[Job, ...] = (
+    stage_row_counts,
     profiles.null_counts, profiles.raw_category_counts, profiles.corrected_category_counts,
     profiles.raw_district_counts, profiles.missing_lon_by_category, profiles.missing_vs_overall_mix,
     profiles.coordinate_quartiles, profiles.approx_coordinate_quartiles, profiles.coordinate_iqr_fences,

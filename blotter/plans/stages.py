@@ -17,7 +17,7 @@ and read them back, which cuts lineage before the many reports.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -186,10 +186,10 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(quarantine(IncidentTables(spark, data_dir).corrected), spark, "quarantine")
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> DataFrame:
     """Rows at the merged, clean and trimmed stages."""
-    t = IncidentTables(spark, data_dir)
-    with t.cached("merged"):
+    t = tables or IncidentTables(spark, data_dir)
+    with nullcontext() if tables else t.cached("merged"):
         rows = stage_counts({"merged": t.merged, "clean": t.clean, "trimmed": t.trimmed}).collect()
     return spark.createDataFrame(rows, "stage string, n bigint")
 

@@ -41,7 +41,7 @@ def stream_hourly_district_counts(spark: SparkSession, data_dir: str) -> DataFra
     """Running hourly counts per district, each record once, late rows dropped."""
     run = new_run_dir(spark, "hourly-district")
     counts.stream_hourly_district_counts(spark, data_dir, f"{run}/out", f"{run}/checkpoint", CURRENT_PATTERN)
-    return counts.read_counts(spark, f"{run}/out/counts", ["district", "hour_start"])
+    return counts.read_counts(spark, f"{run}/out", ["district", "hour_start"])
 
 
 def stream_downtown_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_downtown_daily_counts(spark: SparkSession, data_dir: str) -> DataFram
     run = new_run_dir(spark, "downtown-daily")
     counts.stream_region_daily_counts(spark, data_dir, f"{run}/out", f"{run}/checkpoint",
                                       pattern=CURRENT_PATTERN)
-    return counts.read_counts(spark, f"{run}/out/counts", ["date"])
+    return counts.read_counts(spark, f"{run}/out", ["date"])
 
 
 def apply_feed_extracts_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:

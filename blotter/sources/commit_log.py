@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
     T.StructField("version_path", T.StringType(), False),
-    T.StructField("last_load", T.TimestampNTZType(), True),
+    T.StructField("loads", T.ArrayType(T.TimestampNTZType()), True),
     T.StructField("kind", T.StringType(), False),
 ])
 
@@ -61,7 +61,7 @@ class CommitLog:
     def new_version_path(self, seq: int) -> str:
         return f"{self.table_dir}/v{seq:012d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, seq: int, version_path: str, last_load=None, kind: str = BASE) -> None:
-        """Record ``version_path`` as committed step ``seq``."""
-        rec = self.spark.createDataFrame([(seq, version_path, last_load, kind)], COMMIT_SCHEMA)
+    def commit(self, seq: int, version_path: str, loads: list | None = None, kind: str = BASE) -> None:
+        """Record ``version_path`` as committed step ``seq``, with the load times that it applied."""
+        rec = self.spark.createDataFrame([(seq, version_path, loads or [], kind)], COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("errorifexists").json(f"{self.commit_dir}/{seq:012d}-{uuid.uuid4().hex[:8]}")

@@ -8,8 +8,7 @@ repeats input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.sources.feeds import CURRENT_REQUIRED, CURRENT_SCHEMA, MissingColumnsError
@@ -26,15 +25,16 @@ def use_disk_state_store(spark: SparkSession) -> None:
 
 def read_current_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the extract files in ``folder`` whose names match ``pattern``."""
-    existing = spark.read.option("pathGlobFilter", pattern).parquet(folder).columns
+    """Stream the extracts in ``folder`` whose names match ``pattern``: files, or folders of part files."""
+    path = f"{folder.rstrip('/')}/{pattern}"
+    existing = spark.read.parquet(path).columns
     missing = [c for c in CURRENT_REQUIRED if c not in existing]
     if missing:
         raise MissingColumnsError(f"current feed lacks required columns: {', '.join(missing)}")
-    reader = spark.readStream.schema(CURRENT_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(CURRENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -43,8 +43,3 @@ def run_to_end(query: StreamingQuery) -> None:
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
-
-def event_time(ts_ntz: Column) -> Column:
-    """A wall-clock time as the TIMESTAMP that watermarks need, without any zone shift."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts_ntz))

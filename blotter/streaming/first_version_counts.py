@@ -1,23 +1,14 @@
 """Running counts over the first delivered version of each record.
 
 Each record counts once, through its first delivered version (smallest load
-time); redeliveries and later revisions change nothing.  Two streaming
-queries, both JVM-side with state in checkpoints (RocksDB on local disk):
-
-1. *First versions.*  A streaming aggregation keyed by record id keeps
-   ``min(struct(loaded_at, ...))``: the state is the set of seen records
-   with their first version, and the minimum does not depend on how rows
-   are split into micro-batches.  Each batch's updated records are
-   appended to a first-version table.
-2. *Counts.*  A second stream over that table drops repeats of a record
-   (a record touched again re-emits the same first version, and a
-   replayed batch re-appends it), filters the versions that count, and
-   keeps the running counts in a streaming aggregation.  Each batch's
-   updated counts are appended to the output table; a count only grows,
-   so a key's value is its largest count and replays cannot double it.
-
-Extracts arrive in load order, so a record's first version is known the
-first time the record is seen.
+time); redeliveries and later revisions change nothing.  A
+streaming aggregation keyed by record id keeps ``min(struct(loaded_at, ...))``:
+its state (RocksDB on local disk, backed up in the checkpoint) is the set of
+seen records with their first version.  Each batch appends the records that it
+touched to a table; readers take the least version of each record there and
+count.  So neither the order in which extracts arrive, nor how they are split
+into batches, nor a replayed batch changes a count, and a first version that
+arrives late corrects the counts.
 """
 
 from __future__ import annotations
@@ -25,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.calendar import hour_start, micros_between
 from blotter.functions.geometry import DOWNTOWN_RING, Ring, ring_contains
 from blotter.operators.conform import conform_current_feed
 from blotter.operators.feed_history import MICROS_PER_DAY
@@ -35,7 +27,7 @@ DEFAULT_LATENESS_DAYS = 30
 
 def timely(occurred_at: Column, loaded_at: Column, lateness_days: int) -> Column:
     """True when the row was loaded at most ``lateness_days`` after it occurred."""
-    delay = F.timestamp_diff("MICROSECOND", occurred_at, loaded_at)
+    delay = micros_between(occurred_at, loaded_at)
     return occurred_at.isNotNull() & (delay <= F.lit(lateness_days * MICROS_PER_DAY))
 
 
@@ -66,48 +58,32 @@ def stream_first_versions(conformed: DataFrame, carry: dict[str, Column], output
     return _start(firsts, output_dir, checkpoint_dir, available_now)
 
 
-def stream_first_version_counts(spark: SparkSession, firsts_dir: str, keys: list[str], output_dir: str,
-                                checkpoint_dir: str, available_now: bool = True):
-    """Count each record once, through its first version, by ``keys``."""
-    schema = spark.read.parquet(firsts_dir).schema
-    firsts = spark.readStream.schema(schema).parquet(firsts_dir).dropDuplicates(["record_id"])
-    counted = firsts.where(F.col("first.counts")).select(*[F.col(f"first.{k}").alias(k) for k in keys])
-    running = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return _start(running, output_dir, checkpoint_dir, available_now)
-
-
 def read_counts(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
-    """Final counts: the largest running count written for each key."""
-    return spark.read.parquet(output_dir).groupBy(*keys).agg(F.max("n").alias("n"))
-
-
-def _run(spark: SparkSession, conformed: DataFrame, carry: dict[str, Column], keys: list[str],
-         output_dir: str, checkpoint_dir: str, available_now: bool):
-    firsts_dir = f"{output_dir}/_first_versions"
-    stream_first_versions(conformed, carry, firsts_dir, f"{checkpoint_dir}/first_versions", available_now)
-    return stream_first_version_counts(spark, firsts_dir, keys, f"{output_dir}/counts",
-                                       f"{checkpoint_dir}/counts", available_now)
+    """Current counts by ``keys``: each record once, through its first version."""
+    firsts = spark.read.parquet(output_dir).groupBy("record_id").agg(F.min("first").alias("first"))
+    return firsts.where("first.counts").groupBy(*[F.col(f"first.{k}").alias(k) for k in keys]).agg(
+        F.count(F.lit(1)).alias("n"))
 
 
 def stream_hourly_district_counts(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                                   pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                                   lateness_days: int = DEFAULT_LATENESS_DAYS, available_now: bool = True):
-    """Running counts per (district, hour) of first versions loaded on time."""
+    """Keep first versions for counts per (district, hour) of records loaded on time."""
     use_disk_state_store(spark)
     conformed = conform_current_feed(read_current_stream(spark, source_dir, pattern, max_files_per_trigger))
     carry = {
         "district": F.col("district"),
-        "hour_start": F.date_trunc("hour", F.col("occurred_at")).cast("timestamp_ntz"),
+        "hour_start": hour_start(F.col("occurred_at")),
         "counts": timely(F.col("occurred_at"), F.col("loaded_at"), lateness_days) & F.col("district").isNotNull(),
     }
-    return _run(spark, conformed, carry, ["district", "hour_start"], output_dir, checkpoint_dir, available_now)
+    return stream_first_versions(conformed, carry, output_dir, checkpoint_dir, available_now)
 
 
 def stream_region_daily_counts(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                                ring: Ring = DOWNTOWN_RING, pattern: str = "*.parquet",
                                max_files_per_trigger: int | None = None,
                                lateness_days: int = DEFAULT_LATENESS_DAYS, available_now: bool = True):
-    """Running counts per day of first versions inside ``ring`` and loaded on time."""
+    """Keep first versions for counts per day of records inside ``ring`` and loaded on time."""
     use_disk_state_store(spark)
     conformed = conform_current_feed(read_current_stream(spark, source_dir, pattern, max_files_per_trigger))
     inside = F.coalesce(ring_contains(F.col("lon"), F.col("lat"), ring), F.lit(False))
@@ -115,4 +91,4 @@ def stream_region_daily_counts(spark: SparkSession, source_dir: str, output_dir:
         "date": F.to_date("occurred_at"),
         "counts": timely(F.col("occurred_at"), F.col("loaded_at"), lateness_days) & inside,
     }
-    return _run(spark, conformed, carry, ["date"], output_dir, checkpoint_dir, available_now)
+    return stream_first_versions(conformed, carry, output_dir, checkpoint_dir, available_now)

@@ -1,11 +1,11 @@
 """Maintain the latest-version snapshot continuously from the extract stream.
 
 Each micro-batch is reduced to its newest version per record and upserted
-into the snapshot table: the batch's versions are committed under the
-batch id as a delta merged on read (with periodic compaction into a full
-copy, see ``blotter.operators.incremental``).  A batch whose id is already
-committed is skipped, so a restart never applies a batch twice, and an
-older version arriving late never replaces a newer one.
+into the snapshot table: the batch's versions are committed as a delta
+merged on read (with periodic compaction into a full copy, see
+``blotter.operators.incremental``).  The newest version wins, so a batch
+that a restart applies again changes nothing, an older version arriving late
+never replaces a newer one, and a new checkpoint can go on with an old table.
 """
 
 from __future__ import annotations
@@ -26,9 +26,7 @@ def snapshot_upserter(table_dir: str, compact_every: int = DEFAULT_COMPACT_EVERY
         spark = batch.sparkSession
         log = CommitLog(spark, table_dir)
         head = log.latest()
-        seq = batch_id + 1
-        if head is not None and head["seq"] >= seq:
-            return
+        seq = head["seq"] + 1 if head else 1
         commit_changes(spark, log, seq, latest_by_key(batch, "record_id", "loaded_at"), None, compact_every)
 
     return upsert

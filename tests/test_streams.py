@@ -71,10 +71,10 @@ def test_snapshot_stream_matches_batch(spark, extracts, expected_snapshot):
 def test_incremental_apply_resumes(spark, expected_snapshot):
     raw = IncidentTables(spark, data_dir("sf0.001")).current_source
     table = tempfile.mkdtemp(prefix="incremental-") + "/snapshot"
-    apply_extracts(spark, raw, table, rows_per_step=150, max_steps=2)
-    resumed = apply_extracts(spark, raw, table, rows_per_step=150)
+    apply_extracts(spark, raw, table, loads_per_step=60, max_steps=2)
+    resumed = apply_extracts(spark, raw, table, loads_per_step=60)
     assert same_rows(resumed.collect(), expected_snapshot)
-    again = apply_extracts(spark, raw, table, rows_per_step=150)
+    again = apply_extracts(spark, raw, table, loads_per_step=60)
     assert same_rows(again.collect(), expected_snapshot)
 
 
@@ -86,7 +86,7 @@ def test_hourly_counts_independent_of_batches(spark, extracts):
         counts.stream_hourly_district_counts(spark, extracts, f"{run}/out", f"{run}/ckpt",
                                              max_files_per_trigger=per_trigger)
         counts.stream_hourly_district_counts(spark, extracts, f"{run}/out", f"{run}/ckpt")
-        got = counts.read_counts(spark, f"{run}/out/counts", ["district", "hour_start"])
+        got = counts.read_counts(spark, f"{run}/out", ["district", "hour_start"])
         assert got.columns == names
         missing, extra = diff_rows(expected, rows_of_spark(got))
         assert not missing and not extra
@@ -123,8 +123,69 @@ def test_csv_quoting_and_empty_fields(spark):
 def test_incremental_apply_with_compaction(spark, expected_snapshot):
     raw = IncidentTables(spark, data_dir("sf0.001")).current_source
     table = tempfile.mkdtemp(prefix="incremental-compact-") + "/snapshot"
-    apply_extracts(spark, raw, table, rows_per_step=100, max_steps=3, compact_every=2)
-    done = apply_extracts(spark, raw, table, rows_per_step=100, compact_every=2)
+    apply_extracts(spark, raw, table, loads_per_step=40, max_steps=3, compact_every=2)
+    done = apply_extracts(spark, raw, table, loads_per_step=40, compact_every=2)
     assert same_rows(done.collect(), expected_snapshot)
     kinds = [r["kind"] for r in CommitLog(spark, table).records()]
     assert kinds.count("base") >= 2 and "delta" in kinds
+
+
+@pytest.fixture(scope="module")
+def shuffled(extracts):
+    """The same extracts, delivered newest first."""
+    folder = tempfile.mkdtemp(prefix="late-extracts-")
+    for i, name in enumerate(sorted(os.listdir(extracts), reverse=True)):
+        path = os.path.join(folder, f"part{i}.parquet")
+        with open(os.path.join(extracts, name), "rb") as src, open(path, "wb") as out:
+            out.write(src.read())
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+    return folder
+
+
+def test_arrival_order_changes_nothing(spark, shuffled, expected_snapshot):
+    from blotter.plans.streams import HOURLY_DISTRICT_FIRST_VERSION_COUNTS_SQL
+    run = tempfile.mkdtemp(prefix="late-")
+    land_current_feed(spark, shuffled, f"{run}/landed", f"{run}/c1", max_files_per_trigger=1)
+    truth = IncidentTables(spark, data_dir("sf0.001")).current.distinct()
+    assert same_rows(read_landed(spark, f"{run}/landed").collect(), truth.collect())
+    counts.stream_hourly_district_counts(spark, shuffled, f"{run}/hours", f"{run}/c2", max_files_per_trigger=1)
+    _, expected = rows_of_duck(duck_for(data_dir("sf0.001")), HOURLY_DISTRICT_FIRST_VERSION_COUNTS_SQL)
+    missing, extra = diff_rows(expected, rows_of_spark(counts.read_counts(spark, f"{run}/hours", ["district", "hour_start"])))
+    assert not missing and not extra
+    stream_snapshot(spark, shuffled, f"{run}/snapshot", f"{run}/c3", "part0*.parquet")
+    stream_snapshot(spark, shuffled, f"{run}/snapshot", f"{run}/another", "part[1-9].parquet")
+    assert same_rows(read_snapshot(spark, f"{run}/snapshot").collect(), expected_snapshot)
+
+
+def test_late_extract_is_applied(spark, expected_snapshot):
+    raw = IncidentTables(spark, data_dir("sf0.001")).current_source
+    late = F.col("data_loaded_at") < F.lit("2018-09-01").cast("timestamp_ntz")
+    table = tempfile.mkdtemp(prefix="late-extract-") + "/snapshot"
+    apply_extracts(spark, raw.where(~late), table)
+    assert same_rows(apply_extracts(spark, raw, table).collect(), expected_snapshot)
+
+
+def test_stream_reads_a_folder_of_part_files(spark, extracts, expected_snapshot):
+    run = tempfile.mkdtemp(prefix="parts-")
+    spark.read.parquet(extracts).repartition(3).write.parquet(f"{run}/in/current_incidents.parquet")
+    stream_snapshot(spark, f"{run}/in", f"{run}/table", f"{run}/ckpt", "current_incidents*.parquet")
+    assert same_rows(read_snapshot(spark, f"{run}/table").collect(), expected_snapshot)
+
+
+def test_wall_clock_times_ignore_the_session_zone(spark):
+    from blotter.functions.calendar import hour_start, micros_between
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/Los_Angeles"):  # 02:30 does not exist there on this day
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row = (spark.sql("select timestamp_ntz'2018-03-11 02:30:15.5' a, timestamp_ntz'2018-03-11 12:30:15.5' b")
+                   .select(micros_between(F.col("a"), F.col("b")).alias("d"), hour_start(F.col("a")).cast("string").alias("h")).first())
+            assert (row.d, row.h) == (10 * 3_600_000_000, "2018-03-11 02:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_mean_of_very_large_cells(spark):
+    from blotter.operators.reports import mean_cell_count
+    cells = spark.createDataFrame([("a", 4_000_000_000), ("a", 4_000_000_000)], "hour string, n long")
+    assert mean_cell_count(cells, "hour").first()["mean"] == 4e9
