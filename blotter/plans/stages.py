@@ -77,6 +77,14 @@ class IncidentTables:
     def merged(self) -> DataFrame:
         return union_feeds(self.legacy, self.snapshot)
 
+    def merged_columns(self, *names: str) -> DataFrame:
+        """Some columns of merged; the snapshot then gathers only these from the feed."""
+        if "merged" in self.__dict__ or "snapshot" in self.__dict__:
+            return self.merged.select(*names)
+        own = [n for n in names if n != "record_id"]
+        newest = latest_by_key(self.current.select("record_id", "loaded_at", *own), "record_id", "loaded_at")
+        return self.legacy.select(*names).unionByName(newest.select(*names))
+
     @cached_property
     def corrected(self) -> DataFrame:
         return normalize_labels(self.merged)
@@ -89,7 +97,7 @@ class IncidentTables:
     def fences(self) -> dict:
         """``{axis: (q1, q3, lo, hi)}`` computed once on the merged table."""
         if self._fences is None:
-            self._fences = iqr_fences(self.merged.select("lon", "lat"), ("lon", "lat"))
+            self._fences = iqr_fences(self.merged_columns("lon", "lat"), ("lon", "lat"))
         return self._fences
 
     @cached_property
@@ -194,6 +202,34 @@ def stage_row_counts(spark: SparkSession, data_dir: str, tables: IncidentTables
     return spark.createDataFrame(rows, "stage string, n bigint")
 
 
+def import_csv_exports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The merged table from the two CSV exports, ``legacy_incidents.csv`` and ``current_incidents.csv``.
+
+    Columns are found by their published headers, whatever their order; a
+    missing header stops the job.
+    """
+    return written(IncidentTables(spark, export_dir, "csv").merged, spark, "merged-csv")
+
+
+DISTRICT_LOSSES = """
+SELECT district, count_if(stage = 1) AS n_merged, count_if(stage = 2) AS n_clean, count_if(stage = 3) AS n_trimmed
+FROM (SELECT district, 1 AS stage FROM merged UNION ALL SELECT district, 2 FROM clean
+      UNION ALL SELECT district, 3 FROM trimmed)
+GROUP BY district
+"""
+
+
+def query_published_tables(spark: SparkSession, data_dir: str, query: str = DISTRICT_LOSSES) -> DataFrame:
+    """Publish the merged, clean and trimmed tables under these names and answer ``query``.
+
+    The default query shows how many rows each district loses in preparation.
+    """
+    tables = IncidentTables(spark, data_dir).materialize(new_run_dir(spark, "published"))
+    for name in ("merged", "clean", "trimmed"):
+        getattr(tables, name).createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
 def tables_for(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> IncidentTables:
     """The shared stages when a caller passes them, else fresh lazy ones."""
     return tables if tables is not None else IncidentTables(spark, data_dir)

@@ -69,6 +69,20 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
             .csv(path))
 
 
+def _plain(name: str) -> str:
+    return "".join(c for c in name.lower() if c.isalnum())
+
+
+def _known_names(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rename published headers such as ``Incident Number`` to the declared names.
+
+    Headers match by their letters and digits alone; exact names come first.
+    """
+    present = set(df.columns)
+    wanted = {_plain(f.name): f.name for f in schema.fields if f.name not in present}
+    return df.select([F.col(f"`{c}`").alias(wanted.pop(_plain(c), c) if c not in schema.names else c) for c in df.columns])
+
+
 def _require(df: DataFrame, required: tuple[str, ...], what: str) -> None:
     present = set(df.columns)
     missing = [c for c in required if c not in present]
@@ -79,6 +93,7 @@ def _require(df: DataFrame, required: tuple[str, ...], what: str) -> None:
 def _declared(df: DataFrame, schema: T.StructType, required: tuple[str, ...], what: str,
               columns: tuple[str, ...] | None = None) -> DataFrame:
     """Select the declared columns by name and give them the declared types."""
+    df = _known_names(df, schema)
     _require(df, required, what)
     wanted = [f for f in schema.fields if (columns is None or f.name in columns)]
     cols = []
@@ -95,7 +110,7 @@ def _declared(df: DataFrame, schema: T.StructType, required: tuple[str, ...], wh
 
 def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "csv":
-        return scan_csv(spark, path)
+        return scan_csv(spark, path, multi_line=True)  # descriptions may hold line breaks
     return spark.read.format(fmt).load(path)
 
 

@@ -51,3 +51,9 @@ def test_drilldown_semi_join_is_broadcast(spark, capsys):
 def test_snapshot_is_one_aggregation(spark, capsys):
     text = plan_text(IncidentTables(spark, data_dir("sf0.001")).snapshot, capsys)
     assert "Window" not in text and "Aggregate" in text
+
+
+def test_label_counts_read_three_columns_of_the_current_feed(spark, capsys):
+    text = plan_text(profiles.raw_category_counts(spark, data_dir("sf0.001")), capsys)
+    scans = [line for line in text.splitlines() if "ReadSchema" in line and "data_loaded_at" in line]
+    assert scans and all(line.count(":") == 4 for line in scans), scans

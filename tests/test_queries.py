@@ -156,3 +156,13 @@ def test_hotspot_drift_by_year_laws(spark, tables):
         centers = [(c.center_lon, c.center_lat) for c in clusters]
         assert centers == sorted(centers)
         assert sum(c.n for c in clusters) == totals[year]
+
+
+def test_published_tables_answer_any_query(spark):
+    from blotter.plans.stages import IncidentTables, query_published_tables
+    rows = query_published_tables(spark, data_dir("sf0.001")).collect()
+    t = IncidentTables(spark, data_dir("sf0.001"))
+    assert all(r.n_merged >= r.n_clean >= r.n_trimmed for r in rows)
+    assert [sum(r[c] for r in rows) for c in ("n_merged", "n_clean", "n_trimmed")] == [
+        t.merged.count(), t.clean.count(), t.trimmed.count()]
+    assert query_published_tables(spark, data_dir("sf0.001"), "select count(*) n from Clean").columns == ["n"]
