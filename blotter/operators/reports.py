@@ -126,15 +126,16 @@ def count_by_category_hour(df: DataFrame, districts: Sequence[str] = DEFAULT_DIS
 
 
 def top_district_drilldown(df: DataFrame, k: int = 3) -> DataFrame:
-    """Counts by category and hour within the ``k`` busiest districts.
+    """Counts by category and hour over the ``k`` busiest districts.
 
-    The busiest districts (at most ``k`` rows) are a semi-join filter,
-    broadcast because their size is bounded by ``k``.
+    The rows are counted once, by district, category and hour; the busiest
+    districts are then found among these few counts, ties by name.
     """
-    top = top_districts(df, k).select("district")
-    picked = df.join(F.broadcast(top), "district", "left_semi")
-    return (counts(picked, "category", F.hour("occurred_at").alias("hour"))
-            .orderBy("hour", F.desc("n"), "category"))
+    cells = counts(df.where(F.col("district").isNotNull()), "district", "category", F.hour("occurred_at").alias("hour"))
+    totals = cells.withColumn("total", F.sum("n").over(Window.partitionBy("district")))
+    place = F.dense_rank().over(Window.orderBy(F.desc("total"), "district"))
+    return (totals.withColumn("place", place).where(F.col("place") <= k)
+            .groupBy("category", "hour").agg(F.sum("n").alias("n")).orderBy("hour", F.desc("n"), "category"))
 
 
 def mean_cell_count(cells: DataFrame, by: str) -> DataFrame:

@@ -43,9 +43,9 @@ def test_study_areas_join_is_broadcast_equi_join(spark, capsys):
     assert "BroadcastHashJoin" in text and "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_drilldown_semi_join_is_broadcast(spark, capsys):
+def test_drilldown_reads_each_feed_once(spark, capsys):
     text = plan_text(reports.top_district_drilldown(spark, data_dir("sf0.001")), capsys)
-    assert "LeftSemi" in text and "BroadcastHashJoin" in text
+    assert text.count("ReadSchema") == 2 and "CartesianProduct" not in text
 
 
 def test_snapshot_is_one_aggregation(spark, capsys):
