@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from blotter.llm.staging import stage
 
+#: Parts into which the links of one node are dealt.
+SPOTS = 256
+
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node, component``: the smallest node reachable from each linked node.
@@ -27,10 +30,12 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             return now.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
                 now.select("lo", "lo").distinct())
         seen = mark
-        both = now.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(now.select("lo", "hi"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = (both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-                 .where("hi <> lo").distinct())
+        # Only a neighbour that isn't the smallest around has a smaller one to offer.  A node of many
+        # links is asked once per spot, so its links are spread over as many tasks.
+        spotted = now.withColumn("spot", F.pmod(F.xxhash64("hi"), F.lit(SPOTS)))
+        lower = now.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "lo")
+        answers = spotted.select("lo", "spot").distinct().join(lower, "lo")
+        large = spotted.join(answers, ["lo", "spot"], "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
         root = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = (large.join(root, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
                  .union(root).distinct())
