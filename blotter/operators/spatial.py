@@ -3,8 +3,9 @@
 Points are tested against polygons with native expressions
 (``blotter.functions.geometry``).  Membership in a table of polygons is a
 grid-indexed equi-join, never a cross join: each polygon is listed under
-every grid cell its bounding box touches, each point looks up its own cell,
-and only the polygons of that cell are tested exactly.  The polygon side is
+the few cells that its bounding box touches on a grid that fits its size,
+each point looks up its cell on every grid in use, and only the polygons of
+those cells are tested exactly.  The polygon side is
 broadcast when its size, measured before planning, is under a limit;
 otherwise both sides shuffle on the cell and adaptive execution splits a
 hot cell.
@@ -28,7 +29,9 @@ from blotter.functions.geometry import (
 from blotter.functions.calendar import weekday_of
 
 DEFAULT_CELL_SIZE = 0.005
-INDEX_CELL_SIZE = 0.01
+#: Index grids have cells of ``GRID_STEP ** level`` degrees.
+GRID_STEP = 4.0
+FINEST_LEVEL = -8
 BROADCAST_CELL_BYTES = 64 * 1024 * 1024
 
 
@@ -61,26 +64,32 @@ def region_flag_counts(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy("in_region").agg(F.count(F.lit(1)).alias("n"))
 
 
-def area_cells(areas: DataFrame, cell: float = INDEX_CELL_SIZE) -> DataFrame:
-    """One row per (area, grid cell touched by the area's bounding box).
+def _grid_cell(coordinate: Column, level: Column) -> Column:
+    return F.floor(coordinate / F.pow(F.lit(GRID_STEP), level))
 
-    Rings are normalised (closing vertex dropped); null rings and rings
-    without area are left out, as they contain nothing.  Each row carries
-    the ring and its bounding box.
+
+def area_cells(areas: DataFrame) -> DataFrame:
+    """One row per area and grid cell (``level, cell_x, cell_y``) that its bounding box touches.
+
+    Cells are at least half as wide as the box, so an area of any size has
+    nine rows at most.  Rings are normalised (closing vertex dropped); null
+    rings and rings without area are left out, as they contain nothing.  Each
+    row carries the ring and its bounding box.
     """
     ring = closed_ring_column(F.col("ring"))
-    prepared = (areas.select("area_id", ring.alias("ring"))
-                .where(ring_has_area(F.col("ring")))
-                .select("area_id", "ring",
-                        F.array_min(F.col("ring.lon")).alias("min_lon"),
-                        F.array_max(F.col("ring.lon")).alias("max_lon"),
-                        F.array_min(F.col("ring.lat")).alias("min_lat"),
-                        F.array_max(F.col("ring.lat")).alias("max_lat")))
-    return (prepared
-            .withColumn("cell_x", F.explode(F.sequence(F.floor(F.col("min_lon") / cell),
-                                                       F.floor(F.col("max_lon") / cell))))
-            .withColumn("cell_y", F.explode(F.sequence(F.floor(F.col("min_lat") / cell),
-                                                       F.floor(F.col("max_lat") / cell)))))
+    extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
+    level = F.ceil(F.log(extent / 2) / F.log(F.lit(GRID_STEP))).cast("int")
+    cells = lambda axis: F.sequence(*(_grid_cell(F.col(f"{end}_{axis}"), F.col("level")) for end in ("min", "max")))
+    return (areas.select("area_id", ring.alias("ring"))
+            .where(ring_has_area(F.col("ring")))
+            .select("area_id", "ring",
+                    F.array_min(F.col("ring.lon")).alias("min_lon"),
+                    F.array_max(F.col("ring.lon")).alias("max_lon"),
+                    F.array_min(F.col("ring.lat")).alias("min_lat"),
+                    F.array_max(F.col("ring.lat")).alias("max_lat"))
+            .withColumn("level", F.greatest(level, F.lit(FINEST_LEVEL)))
+            .withColumn("cell_x", F.explode(cells("lon")))
+            .withColumn("cell_y", F.explode(cells("lat"))))
 
 
 def _edge_columns(max_vertices: int) -> dict[str, Column]:
@@ -108,33 +117,17 @@ def _edges_contain(lon: Column, lat: Column, max_vertices: int) -> Column:
     return F.when(~in_box, F.lit(False)).otherwise(((crossings % 2) == 1) & ~on_any)
 
 
-def index_cell_size(areas: DataFrame) -> float:
-    """Grid cell for the polygon index: half the median bounding-box extent.
-
-    A typical polygon then spans about three cells a side, so the index
-    stays small while each point meets only the few polygons near it.
-    """
-    ring = F.col("ring")
-    extent = F.greatest(F.array_max(ring["lon"]) - F.array_min(ring["lon"]),
-                        F.array_max(ring["lat"]) - F.array_min(ring["lat"]))
-    median = (areas.where(ring_has_area(ring)).agg(F.percentile_approx(extent, 0.5).alias("m")).first()["m"])
-    if not median or median <= 0:
-        return INDEX_CELL_SIZE
-    return float(min(max(median / 2.0, 1e-5), 10.0))
-
-
-def points_in_areas(points: DataFrame, areas: DataFrame, cell: float | None = None,
+def points_in_areas(points: DataFrame, areas: DataFrame,
                     broadcast_bytes: int = BROADCAST_CELL_BYTES) -> DataFrame:
     """``points`` rows joined to every area that strictly contains them.
 
     Adds ``area_id``; a point inside overlapping areas appears once per area.
-    ``cell`` is the index grid (default: from the polygons' sizes).  Rings
-    of up to ``UNROLL_LIMIT`` vertices are tested with generated code over
-    flat edge columns; larger rings use a higher-order function.
+    Rings of up to ``UNROLL_LIMIT`` vertices are tested with generated code
+    over flat edge columns; larger rings use a higher-order function.
     """
-    cell = cell or index_cell_size(areas)
-    cells = area_cells(areas, cell)
-    stats = cells.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("ring")).alias("v")).first()
+    cells = area_cells(areas)
+    stats = cells.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("ring")).alias("v"),
+                      F.sort_array(F.collect_set("level")).alias("levels")).first()
     max_vertices = stats["v"] or 0
     unrolled = max_vertices <= UNROLL_LIMIT
     if unrolled:
@@ -143,9 +136,10 @@ def points_in_areas(points: DataFrame, areas: DataFrame, cell: float | None = No
     if stats["n"] * (32 * max_vertices + 64) <= broadcast_bytes:
         cells = F.broadcast(cells)
     keyed = (points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-             .withColumn("cell_x", F.floor(F.col("lon") / cell))
-             .withColumn("cell_y", F.floor(F.col("lat") / cell)))
-    joined = keyed.join(cells, ["cell_x", "cell_y"], "inner")
+             .withColumn("level", F.explode(F.array(*map(F.lit, stats["levels"])).cast("array<int>")))
+             .withColumn("cell_x", _grid_cell(F.col("lon"), F.col("level")))
+             .withColumn("cell_y", _grid_cell(F.col("lat"), F.col("level"))))
+    joined = keyed.join(cells, ["level", "cell_x", "cell_y"], "inner")
     lon, lat = F.col("lon"), F.col("lat")
     inside = _edges_contain(lon, lat, max_vertices) if unrolled else ring_column_contains(lon, lat, F.col("ring"))
     return joined.where(inside).select(*points.columns, "area_id")

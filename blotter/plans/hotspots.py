@@ -65,9 +65,12 @@ _CLUSTER_SCHEMA = T.StructType([
 ])
 
 
-def _trimmed_passes(t: IncidentTables, owned: bool):
-    """Cache merged and trimmed while a job makes several passes, when the job owns the tables."""
-    return t.cached("merged", "trimmed") if owned else nullcontext(t)
+def _trimmed_passes(t: IncidentTables, owned: bool, *columns: str):
+    """Cache some columns of trimmed while a job makes several passes, when the job owns the tables."""
+    if not owned:
+        return nullcontext(t)
+    t.__dict__["trimmed"] = t.trimmed.select(*columns)
+    return t.cached("trimmed")
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None,
@@ -77,9 +80,9 @@ def hotspot_clusters(spark: SparkSession, data_dir: str, tables: IncidentTables
     The result has k rows (model-sized), so it is computed inside the job.
     """
     t = tables_for(spark, data_dir, tables)
-    with _trimmed_passes(t, tables is None):
+    with _trimmed_passes(t, tables is None, "lon", "lat"):
         centers = hotspot_centers(t, k, seed)
-        sizes = {r.cluster: r.n for r in R.counts(_assigned(t, centers), "cluster").collect()}
+        sizes = {r.cluster: r.n for r in R.counts(C.assign_clusters(t.trimmed, centers, keep=("lon", "lat")), "cluster").collect()}
     rows = [(i, x, y, sizes.get(i, 0)) for i, (x, y) in enumerate(centers)]
     return spark.createDataFrame(rows, _CLUSTER_SCHEMA)
 
@@ -103,7 +106,7 @@ def hotspot_cost(spark: SparkSession, data_dir: str, tables: IncidentTables | No
                  k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Summed squared distance of trimmed rows to their nearest centre, and the RMSE."""
     t = tables_for(spark, data_dir, tables)
-    with _trimmed_passes(t, tables is None):
+    with _trimmed_passes(t, tables is None, "lon", "lat"):
         centers = hotspot_centers(t, k, seed)
         n, cost = C.cost_of(t.trimmed, {k: centers})[k]
     schema = T.StructType([T.StructField("k", T.IntegerType(), False), _CENTERS_FIELD,
@@ -146,14 +149,14 @@ _ELBOW_SCHEMA = T.StructType([T.StructField("k", T.IntegerType(), False),
 def kmeans_elbow(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> DataFrame:
     """For k = 2..9: fit on the sample, cost on all trimmed rows, to choose k."""
     t = tables_for(spark, data_dir, tables)
-    with _trimmed_passes(t, tables is None):
+    with _trimmed_passes(t, tables is None, "feed", "record_id", "lon", "lat"):
         return _one_row(spark, _elbow(t, scaled=False), _ELBOW_SCHEMA)
 
 
 def kmeans_elbow_scaled(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> DataFrame:
     """The elbow sweep on standard-deviation-scaled locations (scaled units)."""
     t = tables_for(spark, data_dir, tables)
-    with _trimmed_passes(t, tables is None):
+    with _trimmed_passes(t, tables is None, "feed", "record_id", "lon", "lat"):
         return _one_row(spark, _elbow(t, scaled=True), _ELBOW_SCHEMA)
 
 
@@ -161,7 +164,7 @@ def hotspot_silhouette(spark: SparkSession, data_dir: str, tables: IncidentTable
                        k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mean silhouette of the hotspot clustering with squared Euclidean distance."""
     t = tables_for(spark, data_dir, tables)
-    with _trimmed_passes(t, tables is None):
+    with _trimmed_passes(t, tables is None, "lon", "lat"):
         centers = hotspot_centers(t, k, seed)
         score = C.silhouette(C.assign_clusters(t.trimmed, centers, keep=("lon", "lat")))
     schema = T.StructType([T.StructField("k", T.IntegerType(), False), _CENTERS_FIELD,
@@ -213,7 +216,7 @@ def hotspot_drift_by_year(spark: SparkSession, data_dir: str, tables: IncidentTa
     nearest the centre.  The years' fits run as concurrent jobs.
     """
     t = tables_for(spark, data_dir, tables)
-    with _trimmed_passes(t, tables is None):
+    with _trimmed_passes(t, tables is None, "occurred_at", "lon", "lat"):
         points = t.trimmed.select(F.year("occurred_at").alias("year"), "lon", "lat")
         years = sorted(r.year for r in points.select("year").distinct().collect())
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(years)))) as pool:

@@ -181,3 +181,16 @@ def test_area_membership_paths_agree(spark, monkeypatch):
     base = sorted(tuple(r) for r in default.collect())
     assert base and base == sorted(tuple(r) for r in shuffled.collect())
     assert base == sorted(tuple(r) for r in looped.collect())
+
+
+def test_polygon_index_stays_small_for_areas_of_all_sizes(spark):
+    box = lambda x, y, side: [(x, y), (x + side, y), (x + side, y + side), (x, y + side)]
+    sides = {0: 0.5, **{i: 0.0001 for i in range(1, 301)}}
+    areas = spark.createDataFrame([(i, box(-122.5 + 0.001 * i, 37.5 + 0.001 * i, side)) for i, side in sides.items()],
+                                  "area_id long, ring array<struct<lon: double, lat: double>>")
+    assert S.area_cells(areas).count() <= 9 * len(sides)
+    points = spark.createDataFrame([(-122.5 + 0.001 * i + 0.00005, 37.5 + 0.001 * i + 0.00005) for i in range(1, 301)]
+                                   + [(-121.0, 37.6), (None, 37.6)], "lon double, lat double")
+    found = [r.area_id for r in S.points_in_areas(points, areas).collect()]
+    assert sorted(found) == [0] * 300 + list(range(1, 301))
+    assert S.points_in_areas(points, areas.limit(0)).count() == 0
