@@ -7,8 +7,9 @@ the refresh job fits once for all hotspot reports.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,12 +66,16 @@ _CLUSTER_SCHEMA = T.StructType([
 ])
 
 
-def _trimmed_passes(t: IncidentTables, owned: bool, *columns: str):
-    """Cache some columns of trimmed while a job makes several passes, when the job owns the tables."""
+@contextmanager
+def _trimmed_passes(t: IncidentTables, owned: bool, *columns: str) -> Iterator[None]:
+    """Cache merged and some columns of trimmed for several passes, when the job owns the tables."""
     if not owned:
-        return nullcontext(t)
-    t.__dict__["trimmed"] = t.trimmed.select(*columns)
-    return t.cached("trimmed")
+        yield
+        return
+    with t.cached("merged"):
+        t.__dict__["trimmed"] = t.trimmed.select(*columns)
+        with t.cached("trimmed"):
+            yield
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None,
