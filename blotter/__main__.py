@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from blotter.plans import feed_history, hotspots, profiles, reports, spatial, stages, streams
+from blotter.plans import feed_history, hotspots, planning, profiles, reports, spatial, stages, streams
 from blotter.plans.refresh import run_refresh
 from blotter.session import build_session, new_run_dir
 
-JOB_MODULES = (stages, profiles, reports, feed_history, spatial, hotspots, streams)
+JOB_MODULES = (stages, profiles, reports, feed_history, spatial, planning, hotspots, streams)
 
 
 def named_jobs() -> dict:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from blotter.operators.cleaning import quarantine
-from blotter.plans import feed_history, hotspots, profiles, reports, spatial
+from blotter.plans import feed_history, hotspots, planning, profiles, reports, spatial
 from blotter.plans.stages import IncidentTables, stage_row_counts
 from blotter.session import new_run_dir
 
@@ -41,6 +41,9 @@ REPORT_JOBS: tuple[Job, ...] = (
     feed_history.approx_report_delay_quantiles, feed_history.resolution_rate_by_category,
     feed_history.resolution_mix_by_district, reports.count_by_weekday_hour,
     reports.busiest_location_share_by_month, reports.category_trend_by_district,
+    feed_history.nowcast_monthly_counts, planning.build_incident_table, planning.build_olap_cube,
+    planning.recover_missing_locations, planning.daily_spike_alerts, planning.forecast_district_days,
+    planning.near_repeat_burglaries, planning.place_patrol_posts,
     spatial.tag_downtown, spatial.downtown_incidents, spatial.sunday_downtown_incidents,
     spatial.sunday_downtown_counts, spatial.downtown_flag_counts, spatial.incidents_per_study_area,
     spatial.study_area_top_categories, spatial.study_area_monthly_counts, spatial.density_grid,
