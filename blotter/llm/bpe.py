@@ -28,7 +28,9 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 #: Contractions, runs of letters, single digits, runs of other characters.
 WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
 #: Words kept with their ids by each worker process; the table is emptied when it is full.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
+#: Rows whose results a task holds at once.
+RESULT_ROWS = 256
 #: Longer words use a heap, since scanning them for each merge takes too long.
 SCANNED_PARTS = 400
 NO_MERGE = 1 << 40
@@ -130,40 +132,58 @@ def word_bpe(vocabulary: str) -> WordBpe:
     return WordBpe(vocabulary)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, RESULT_ROWS):
+            yield batch.slice(start, RESULT_ROWS)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, ids`` of each row of ``docs``; ``vocabulary`` is the file's content."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(shared.value)
-        for batch in batches:
-            ids = [bpe.encode(t.as_py()) for t in batch.column(1)]
-            ends = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-            flat = pa.array(np.concatenate([np.empty(0, np.int32), *(i.view(np.int32) for i in ids)]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)], ["doc_id", "ids"])
+        for batch in _parts(batches):
+            ids = [bpe.encode(t.as_py()).view(np.int32) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, n_tokens, id_bytes, decoded`` of encoded rows; ids take four little-endian bytes each."""
+    """``doc_id, decoded`` of rows with doc_id and ids."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(shared.value)
-        for batch in batches:
-            column = batch.column(1)
-            ends, flat = column.offsets.to_numpy(), column.values.to_numpy().astype("<i4")
-            rows = [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        for batch in _parts(batches):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([bpe.decode(i.as_py()) for i in batch.column(1)], pa.string())],
+                ["doc_id", "decoded"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, decoded string")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id, n_tokens, id_bytes, decoded`` in one pass; ids take four little-endian bytes each.
+
+    A null text has no tokens, like an empty one.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = word_bpe(shared.value)
+        for batch in _parts(batches):
+            ids = [bpe.encode(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(r) for r in rows], pa.int64()),
-                 pa.array([r.tobytes() for r in rows], pa.binary()),
-                 pa.array([bpe.decode(r.tolist()) for r in rows], pa.string())],
+                [batch.column(0), pa.array([len(i) for i in ids], pa.int64()),
+                 pa.array([i.tobytes() for i in ids], pa.binary()),
+                 pa.array([bpe.decode(i.tolist()) for i in ids], pa.string())],
                 ["doc_id", "n_tokens", "id_bytes", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(
-        decode, "doc_id long, n_tokens long, id_bytes binary, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(
+        both, "doc_id long, n_tokens long, id_bytes binary, decoded string")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -174,6 +194,6 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
-    decoded = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary)
     return decoded.select("doc_id", "n_tokens", F.sha2("id_bytes", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

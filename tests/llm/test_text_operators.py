@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm.bpe import WordBpe, decode_documents, encode_documents
+from blotter.llm.bpe import WordBpe, decode_documents, encode_and_decode, encode_documents
 from blotter.llm.components import connected_components
 from blotter.llm.language import identify_languages, learn_languages
 from blotter.llm.ngram_join import drop_near_duplicates, overlap_counts, similar_documents
@@ -107,11 +107,14 @@ def test_byte_pair_encoding(spark, texts):
         vocabulary = f.read()
     odd = [*texts[:8], "ΟΔΟΣ don't WE'LL <|endoftext|> é 12 🙂🙂 中文", "ab" * 900, "x" * 399 + "yz"]
     encoded = encode_documents(documents(spark, odd), vocabulary)
+    at_once = {r.doc_id: r for r in encode_and_decode(documents(spark, odd), vocabulary).collect()}
     ids = {r.doc_id: r.ids for r in encoded.collect()}
     decoded = {r.doc_id: r.decoded for r in decode_documents(encoded, vocabulary).collect()}
     for i, text in enumerate(odd):
         want = theirs.encode(text or "", add_special_tokens=False).ids
         assert (ids[i], decoded[i]) == (want, theirs.decode(want, skip_special_tokens=False))
+        assert (at_once[i].n_tokens, at_once[i].decoded) == (len(want), decoded[i])
+        assert np.frombuffer(at_once[i].id_bytes, "<u4").tolist() == want
     assert WordBpe(vocabulary).encode(None).tolist() == []
 
 
