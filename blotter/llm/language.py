@@ -22,6 +22,8 @@ ORDER = 3
 #: Documents per language that the context trees are learned from.
 TRAINING_DOCUMENTS = 1000
 UNKNOWN = "und"
+#: Range of the hash that orders documents for training.
+POSITIONS = 1 << 40
 
 
 def byte_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -89,9 +91,12 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Count byte runs of up to ``documents`` labelled texts per language, chosen by a hash of doc_id."""
     docs = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= documents).select("doc_id"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(POSITIONS)).alias("place")
+    # The first places hold about four times the documents wanted, so that few are ranked; one row per language is broadcast.
+    ends = docs.groupBy("lang").agg((F.lit(4.0 * documents * POSITIONS) / F.count(F.lit(1))).alias("end"))
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = (docs.select("doc_id", "lang", place).join(F.broadcast(ends), "lang").where("place < end")
+              .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= documents).select("doc_id"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
