@@ -1,10 +1,10 @@
-"""Repeated passages across documents, by MinHash banding of paragraphs.
+"""Repeated passages across documents, by minimum hashes of their neighbourhoods.
 
-Copied passages rarely begin at a line break, so paragraphs are cut where the
-text itself says so: at words whose 5-word shingle has the lowest hash of its
-neighbourhood.  Two documents that share a passage then share paragraphs,
-wherever it stands.  Paragraphs that agree in a band of minimum hashes are
-compared exactly; agreement is followed to both sides to find the passage.
+Copied passages rarely begin at a line break, so seeds are taken where the text
+itself says so: runs of words that have the lowest hash of some neighbourhood.
+Two documents that share a passage, word for word or with scattered edits, then
+share a seed, wherever it stands.  Documents that share a seed are aligned over
+their whole texts to find the passages.
 """
 
 from __future__ import annotations
@@ -18,18 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
-from blotter.llm.shingles import mix, shingle_hashes, word_hashes
+from blotter.llm.shingles import shingle_hashes, word_hashes
 from blotter.llm.spans import replace_spans
 from blotter.llm.staging import keep_likely, read_table, stage
 
 SHINGLE = 5
-#: Shortest passage that counts, in words.  Any run of this length holds a whole paragraph.
+#: Shortest passage that counts, in words.
 LEAST_WORDS = 50
-NEIGHBOURS = 24
-PARAGRAPH = LEAST_WORDS - NEIGHBOURS + 1
-#: A band of two minimum hashes: paragraphs of similarity 0.8 meet with
-#: probability 0.64, a passage of several paragraphs nearly always.
-BANDS, ROWS = 1, 2
+#: Words of a seed, and neighbouring places of which the lowest hash is one.  Any
+#: 25 equal words hold a seed, and a passage of 50 words or more with a Jaccard
+#: similarity of 0.8 always has 25 equal words between two edits.
+SEED, NEIGHBOURS = 16, 10
+#: Equal runs of so many words show how two texts are aligned.
+ANCHOR = 8
+#: Most changed words between two equal runs of one passage.
+GAP = 10
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -42,82 +45,114 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return out
 
 
-def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
-    """Places whose hash is the lowest of some ``NEIGHBOURS`` shingles around them."""
-    if len(shingles) < NEIGHBOURS:
-        return np.empty(0, np.int64)
-    lowest = _sliding(shingles, NEIGHBOURS, np.minimum)
+def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of each seed: the lowest hash of some ``NEIGHBOURS`` places around it."""
+    if len(words) < SEED + NEIGHBOURS - 1:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    hashes = shingle_hashes(words, SEED)
+    lowest = _sliding(hashes, NEIGHBOURS, np.minimum)
     edge = np.zeros(NEIGHBOURS - 1, np.uint64)
-    return np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), NEIGHBOURS, np.maximum) == shingles)
+    places = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), NEIGHBOURS, np.maximum) == hashes)
+    return places, hashes[places]
 
 
-def paragraph_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each distinct paragraph, and its keys.
+def _key_rows(ids: list[int], keys: list[np.ndarray]) -> pa.RecordBatch:
+    """``key, doc_id``: each document's distinct keys."""
+    keys = [np.unique(k) for k in keys]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)),
+         pa.array(np.repeat(np.array(ids, np.int64), [len(k) for k in keys]))], ["key", "doc_id"])
 
-    The keys stand for all its words, for those and the next paragraph's, and
-    for each band of minimum hashes.
-    """
-    shingles = shingle_hashes(word_hashes(text)[0], SHINGLE)
-    inside = PARAGRAPH - SHINGLE + 1
-    starts = paragraph_starts(shingles)
-    starts = starts[starts + inside <= len(shingles)]
-    if not len(starts):
-        return starts, np.empty((0, 2 + BANDS), np.int64)
-    rows = shingles[starts[:, None] + np.arange(inside)]
-    weights = mix(np.arange(1, inside + 1, dtype=np.uint64))
-    whole = mix((rows * weights).sum(axis=1, dtype=np.uint64))
-    both = mix(whole * np.uint64(0x9E3779B97F4A7C15) + np.append(whole[1:], np.uint64(0)))
-    _, first = np.unique(whole, return_index=True)
-    rows, keys, starts = rows[first], [whole[first], both[first]], starts[first]
-    for band in range(BANDS):
-        key = np.full(len(rows), band + 1, np.uint64)
-        for k in range(ROWS):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + mix(rows ^ np.uint64(1 + band * ROWS + k)).min(axis=1))
-        keys.append(key)
-    return starts, np.stack(keys, axis=1).view(np.int64)
-
-
-def _paragraphs(docs: DataFrame) -> DataFrame:
+
+def _seeds(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [paragraph_keys(t.as_py()) for t in batch.column(1)]
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64),
-                            [k.size for _, k in found])
-            words = np.concatenate([np.empty(0, np.int64), *(np.repeat(s, k.shape[1]) for s, k in found)])
-            keys = np.concatenate([np.empty(0, np.int64), *(k.ravel() for _, k in found)])
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(words.astype(np.int32))],
-                                             ["key", "doc_id", "word"])
+            yield _key_rows(batch.column(0).to_pylist(), [seed_places(word_hashes(t.as_py())[0])[1] for t in batch.column(1)])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "key long, doc_id long, word int")
+    return docs.select("doc_id", "text").mapInArrow(cut, "key long, doc_id long")
 
 
-def shared_spans(mine: str, theirs: str, places: list[tuple[int, int]], similarity: float,
-                 least: int) -> list[tuple[int, int, int]]:
-    """``start_byte, end_byte, words`` of the passages of ``mine`` that ``theirs`` also holds.
+def _equal_places(a: np.ndarray, b: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``a`` whose next ``width`` words ``b`` holds too, and the first such place of ``b``."""
+    if min(len(a), len(b)) < width:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    x, y = shingle_hashes(a, width), shingle_hashes(b, width)
+    order = np.argsort(y, kind="stable")
+    at = np.minimum(np.searchsorted(y[order], x), len(y) - 1)
+    found = np.flatnonzero(y[order[at]] == x)
+    return found, order[at[found]]
 
-    ``places`` are first words of paragraphs that may agree.
-    """
-    (a, starts, ends), (b, _, _) = word_hashes(mine), word_hashes(theirs)
-    spans: list[tuple[int, int]] = []
-    for i, j in sorted(places):
-        if any(x <= i and i + PARAGRAPH <= y for x, y in spans):
-            continue
-        if np.array_equal(a[i:i + PARAGRAPH], b[j:j + PARAGRAPH]):
-            n, back = min(len(a) - i, len(b) - j), min(i, j)
-            after = np.flatnonzero(a[i:i + n] != b[j:j + n])
-            before = np.flatnonzero(a[i - back:i] != b[j - back:j])
-            spans.append((i - back + (before[-1] + 1 if len(before) else 0), i + (after[0] if len(after) else n)))
-        else:
-            x, y = (set(shingle_hashes(w[k:k + PARAGRAPH], SHINGLE).tolist()) for w, k in ((a, i), (b, j)))
-            if len(x & y) >= similarity * len(x | y):
-                spans.append((i, i + PARAGRAPH))
+
+def _merge(spans: list[tuple[int, int]]) -> list[list[int]]:
     merged: list[list[int]] = []
     for x, y in sorted(spans):
         if merged and x <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], y)
         else:
             merged.append([x, y])
-    return [(int(starts[x]), int(ends[y - 1]), int(y - x)) for x, y in merged if y - x >= least]
+    return merged
+
+
+def _equal_runs(a: np.ndarray, b: np.ndarray, exact: list[list[int]]) -> np.ndarray:
+    """``start, end, shift`` of equal runs of a shingle or more, in order; ``b`` holds each ``shift`` words further on.
+
+    Runs well inside an ``exact`` passage add nothing to it and are left out.
+    """
+    i, j = _equal_places(a, b, ANCHOR)
+    inner = np.zeros(len(a) + 1, bool)
+    for x, y in exact:
+        inner[x + 1:max(x + 1, y - ANCHOR)] = True
+    runs = [np.empty((0, 3), np.int64)]
+    for shift in np.unique((j - i)[~inner[i]]):
+        lo, hi = max(0, -shift), min(len(a), len(b) - shift)
+        same = np.concatenate(([False], a[lo:hi] == b[lo + shift:hi + shift], [False]))
+        edges = np.flatnonzero(same[1:] != same[:-1]) + lo
+        run = np.stack([edges[::2], edges[1::2], np.full(len(edges) // 2, shift)], axis=1)
+        runs.append(run[(run[:, 1] - run[:, 0] >= SHINGLE) & ~(inner[run[:, 0]] & inner[run[:, 1] - 1])])
+    found = np.concatenate(runs)
+    return found[np.lexsort((found[:, 1], found[:, 0]))]
+
+
+def _near_spans(runs: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Stretches of equal runs with small gaps whose aligned shingles reach the Jaccard ``similarity``."""
+    start, end, shift = runs.T
+    score, before = end - start, np.full(len(runs), -1)
+    for r in range(1, len(runs)):
+        gap, other = start[r] - end[:r], start[r] + shift[r] - end[:r] - shift[:r]
+        fits = np.flatnonzero((np.minimum(gap, other) > -SHINGLE) & (np.maximum(gap, other) <= GAP) & (end[:r] < end[r]))
+        if len(fits):
+            before[r] = fits[np.argmax(score[fits])]
+            score[r] += score[before[r]]
+    spans, seen = [], np.zeros(len(runs), bool)
+    for r in np.argsort(-score, kind="stable"):
+        chain = []
+        while r >= 0 and not seen[r]:
+            seen[r] = True
+            chain.append(r)
+            r = before[r]
+        x, y, d = runs[chain[::-1]].T if chain else np.empty((3, 0), np.int64)
+        overlap = np.maximum(0, np.maximum(y[:-1] - x[1:], y[:-1] + d[:-1] - x[1:] - d[1:]))
+        equal = np.cumsum(np.maximum(0, y - x - np.append(0, overlap)[:len(x)] - SHINGLE + 1))
+        for s in range(len(x)):
+            both = equal[s:] - equal[s] + y[s] - x[s] - SHINGLE + 1
+            either = (y[s:] - x[s]) + (y[s:] + d[s:] - x[s] - d[s]) - 2 * (SHINGLE - 1) - both
+            spans.append((int(x[s]), int(y[s + np.flatnonzero(both >= similarity * either)[-1]])))
+    return spans
+
+
+def shared_spans(mine: str, theirs: str, similarity: float, least: int) -> list[tuple[int, int, int]]:
+    """``start_byte, end_byte, words`` of the passages of ``mine`` that ``theirs`` also holds."""
+    (a, starts, ends), (b, _, _) = word_hashes(mine), word_hashes(theirs)
+    exact = _merge([(int(i), int(i) + least) for i in _equal_places(a, b, least)[0]])
+    near = [(x, y) for x, y in _near_spans(_equal_runs(a, b, exact), similarity) if y - x >= least]
+    return [(int(starts[x]), int(ends[y - 1]), y - x) for x, y in _merge([*map(tuple, exact), *near])]
+
+
+def _first_holders(keys: DataFrame, label: str) -> DataFrame:
+    """``doc_id, kept_doc_id``: each document with the first holder of each of its keys."""
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("kept_doc_id"), F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    return stage(keys.join(first.drop("uses"), "key").where("doc_id > kept_doc_id").select("doc_id", "kept_doc_id").distinct(),
+                 label)
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEAST_WORDS) -> DataFrame:
@@ -125,34 +160,29 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEA
 
     A passage of ``least`` words or more that an earlier document (by doc_id)
     holds too, word for word or with a Jaccard ``similarity`` of its 5-word
-    shingles, is to be removed; ``kept_doc_id`` is that document (a row for
-    each that is found) and ``cluster_id`` the first one linked through
-    repeated passages.  The first
-    document with a passage keeps it.  Null, empty and shorter texts have no
-    passages, and repeats within one document don't count.  Start and end are
-    places in the text's UTF-8 bytes.  ``docs`` needs distinct doc_ids.
+    shingles and at most ``GAP`` changed words in a row, is to be removed,
+    each time it stands in the later document; ``kept_doc_id`` is the earlier
+    one (a row for each that is found) and ``cluster_id`` the first one linked
+    through repeated passages.  The first document with a passage keeps it.
+    Null, empty and shorter texts have no passages, and what only one document
+    repeats doesn't count.  Start and end are places in the text's UTF-8
+    bytes.  ``docs`` needs distinct doc_ids.
     """
     docs = docs.select("doc_id", "text")
-    paragraphs = stage(_paragraphs(docs), "passage-paragraphs")
-    often = paragraphs.groupBy("key").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("key")
-    shared = stage(paragraphs.join(often, "key"), "passage-shared")
-    first = shared.groupBy("key").agg(F.min(F.struct("doc_id", "word")).alias("first"))
-    pairs = stage(shared.join(first, "key").where("doc_id > first.doc_id")
-                  .groupBy("doc_id", F.col("first.doc_id").alias("kept_doc_id"))
-                  .agg(F.collect_set(F.struct("word", F.col("first.word").alias("other"))).alias("places")), "passage-pairs")
+    pairs = _first_holders(stage(_seeds(docs), "passage-seeds"), "passage-pairs")
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame(
                 [(r.doc_id, r.kept_doc_id, *span) for r in frame.itertuples()
-                 for span in shared_spans(r.text, r.kept_text, [(p["word"], p["other"]) for p in r.places], similarity, least)],
+                 for span in shared_spans(r.text, r.kept_text, similarity, least)],
                 columns=["doc_id", "kept_doc_id", "start_byte", "end_byte", "n_words"])
 
     wanted = pairs.select("doc_id").union(pairs.select("kept_doc_id")).distinct()
     texts = keep_likely(docs, "doc_id", wanted)
     kept_texts = texts.select(F.col("doc_id").alias("kept_doc_id"), F.col("text").alias("kept_text"))
     found = stage(pairs.join(texts, "doc_id").join(kept_texts, "kept_doc_id")
-                  .select("doc_id", "kept_doc_id", "places", "text", "kept_text")
+                  .select("doc_id", "kept_doc_id", "text", "kept_text")
                   .mapInPandas(verify, "doc_id long, kept_doc_id long, start_byte long, end_byte long, n_words long"),
                   "passages")
     clusters = connected_components(found, "doc_id", "kept_doc_id")

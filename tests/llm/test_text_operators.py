@@ -15,10 +15,11 @@ from blotter.llm.components import connected_components
 from blotter.llm.language import identify_languages, learn_languages
 from blotter.llm.ngram_join import drop_near_duplicates, overlap_counts, similar_documents
 from blotter.llm.packing import best_fit, pack_documents
-from blotter.llm.passages import drop_repeated_passages, repeated_passages
+from blotter.llm.passages import drop_repeated_passages, repeated_passages, seed_places, shared_spans
 from blotter.llm.quality import keep_good_documents
 from blotter.llm.secrets import find_secrets, redact_secrets
 from blotter.llm.sharding import shard_by_bytes
+from blotter.llm.shingles import word_hashes
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, component string"
 
@@ -99,6 +100,25 @@ def test_repeated_passages(spark):
     assert left == {**dict(enumerate(texts[:6])), 1: texts[1].removesuffix(passage)}
 
 
+def test_passages_with_scattered_edits():
+    rng = random.Random(9)
+    for n in [50, 73, 100, 100, 180, 400] * 10:
+        words = prose(rng, n, 9999).split()
+        copy = list(words)
+        for k in range(n // 50):  # one edit for each 50 words: changed, left out or put in
+            at = (2 * k + 1) * len(copy) // (2 * (n // 50)) + rng.randrange(-3, 4)
+            copy[at:at + rng.randrange(2)] = ["edited"] * rng.randrange(2)
+        one, two = shingles(" ".join(words), 5), shingles(" ".join(copy), 5)
+        if len(copy) < 50 or len(one & two) < 0.8 * len(one | two):
+            continue
+        earlier = f"{prose(rng, 60, 9999)} {' '.join(words)} {prose(rng, 30, 9999)}"
+        before = prose(rng, 40, 9999)
+        later = f"{before} {' '.join(copy)} {prose(rng, 50, 9999)}"
+        seeds = [set(seed_places(word_hashes(t)[0])[1].tolist()) for t in (earlier, later)]
+        assert seeds[0] & seeds[1]
+        assert [(s, w) for s, _, w in shared_spans(later, earlier, 0.8, 50)] == [(len(before) + 1, len(copy))]
+
+
 def test_byte_pair_encoding(spark, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
