@@ -119,6 +119,15 @@ def test_passages_with_scattered_edits():
         assert [(s, w) for s, _, w in shared_spans(later, earlier, 0.8, 50)] == [(len(before) + 1, len(copy))]
 
 
+def test_each_copy_of_a_passage_in_a_later_document(spark):
+    rng = random.Random(12)
+    passage = prose(rng, 80, 9999)
+    parts = [prose(rng, 60, 9999) for _ in range(5)]
+    texts = [f"{parts[0]} {passage} {parts[1]}", f"{parts[2]} {passage} {parts[3]} {passage} {parts[4]}"]
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, texts[1][r.start_byte:r.end_byte]) for r in found) == [(1, passage)] * 2
+
+
 def test_byte_pair_encoding(spark, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
