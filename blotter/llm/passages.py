@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
-from blotter.llm.shingles import shingle_hashes, word_hashes
+from blotter.llm.shingles import mix, shingle_hashes, word_hashes
 from blotter.llm.spans import replace_spans
 from blotter.llm.staging import keep_likely, read_table, stage
 
@@ -148,11 +148,58 @@ def shared_spans(mine: str, theirs: str, similarity: float, least: int) -> list[
     return [(int(starts[x]), int(ends[y - 1]), y - x) for x, y in _merge([*map(tuple, exact), *near])]
 
 
+def surrounding_keys(words: np.ndarray, common: np.ndarray, least: int) -> np.ndarray:
+    """Keys of the text around ``common`` seeds: each run of ``least`` words, and each two seeds so near, whatever is between."""
+    places, hashes = seed_places(words)
+    some = np.isin(hashes, common)
+    places, hashes = places[some], hashes[some]
+    keys = [np.empty(0, np.uint64)]
+    if len(words) >= least:
+        runs = shingle_hashes(words, least)
+        edges = np.zeros(len(words) + 1, np.int64)
+        np.add.at(edges, np.maximum(0, places - least + SEED), 1)
+        np.add.at(edges, places + 1, -1)
+        keys.append(runs[np.cumsum(edges)[:len(runs)] > 0])
+    for step in range(1, len(places)):
+        near = places[step:] - places[:-step] <= least - SEED
+        if not near.any():
+            break
+        keys.append(mix(hashes[:-step][near] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:][near]))
+    return np.concatenate(keys)
+
+
+def _surroundings(docs: DataFrame, common: DataFrame, least: int) -> DataFrame:
+    """``key, doc_id`` of the text around each document's ``common`` seeds."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _key_rows(batch.column(0).to_pylist(), [
+                surrounding_keys(word_hashes(t.as_py())[0], np.array(k.as_py(), np.int64).view(np.uint64), least)
+                for t, k in zip(batch.column(1), batch.column(2))])
+
+    seeds = common.groupBy("doc_id").agg(F.collect_list("key").alias("seeds"))
+    return (keep_likely(docs, "doc_id", common).join(seeds, "doc_id").select("doc_id", "text", "seeds")
+            .mapInArrow(cut, "key long, doc_id long"))
+
+
 def _first_holders(keys: DataFrame, label: str) -> DataFrame:
-    """``doc_id, kept_doc_id``: each document with the first holder of each of its keys."""
+    """``keys`` of more than one document, with the first holder ``kept_doc_id`` and the number of holders."""
     first = keys.groupBy("key").agg(F.min("doc_id").alias("kept_doc_id"), F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    return stage(keys.join(first.drop("uses"), "key").where("doc_id > kept_doc_id").select("doc_id", "kept_doc_id").distinct(),
-                 label)
+    return stage(keys.join(first, "key"), label)
+
+
+def _candidates(docs: DataFrame, least: int) -> DataFrame:
+    """``doc_id, kept_doc_id``: documents to compare.
+
+    The first holder of a seed may hold only a part of the passage, such as a
+    common line.  Seeds of three documents or more therefore lead on to the
+    first holder of each longer text around them, so every run of ``least``
+    words meets an earlier document that holds it, without comparing all
+    holders of a common line with each other.
+    """
+    seeds = _first_holders(stage(_seeds(docs), "passage-seeds"), "passage-shared")
+    around = _first_holders(stage(_surroundings(docs, seeds.where("uses > 2"), least), "passage-surroundings"),
+                            "passage-shared-surroundings")
+    return stage(seeds.union(around).where("doc_id > kept_doc_id").select("doc_id", "kept_doc_id").distinct(), "passage-pairs")
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEAST_WORDS) -> DataFrame:
@@ -169,7 +216,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEA
     bytes.  ``docs`` needs distinct doc_ids.
     """
     docs = docs.select("doc_id", "text")
-    pairs = _first_holders(stage(_seeds(docs), "passage-seeds"), "passage-pairs")
+    pairs = _candidates(docs, least)
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
