@@ -199,6 +199,19 @@ def test_secrets(spark):
     assert find_secrets(documents(spark, [None, "plain"])).count() == 0
 
 
+def test_secrets_in_their_usual_forms(spark):
+    rng = random.Random(7)
+    some = lambda n, signs="0123456789abcdef": "".join(rng.choices(signs, k=n))  # made-up credentials
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    block = f"-----BEGIN RSA PRIVATE KEY-----\n{some(64, upper)}\n{some(64, upper)}\n-----END RSA PRIVATE KEY-----"
+    forms = [("API_KEY=", some(32)), ("password=", some(20)), ("see ", "AKIA" + some(16, upper)),
+             ("use ", "ghp_" + some(36)), ("password=", "hx7Kq2vz"), ("", block)] * 6
+    texts = [f"run {name}{value} now" for name, value in forms] + [
+        f"see www.example{i}.com/docs/file{i}.html?page=index{i} now, the key: nothing" for i in range(40)]
+    clean = {r.doc_id: r.text for r in redact_secrets(documents(spark, texts)).collect()}
+    assert [clean[i] for i in range(len(texts))] == [f"run {name}[SECRET] now" for name, _ in forms] + texts[len(forms):]
+
+
 def test_packing(spark):
     placed = best_fit([6, 5, 4, 3, 2], ["a", "b", "a", "c", None], [1, 1, 2, 3, None], 10)
     assert placed == [(0, 0), (1, 0), (1, 5), (0, 6), (2, 0)] or len({b for b, _ in placed}) <= 3
