@@ -76,6 +76,15 @@ def test_dropping_keeps_columns_and_empty_input(spark, texts):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_dropping_with_null_and_repeated_ids(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (1, "another text here"), (None, "no id at all"),
+            (None, "no id at all"), (None, "one two three"), (2, "the last text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted(r.text for r in kept) == ["another text here", "no id at all", "one two three", "the last text"]
+    assert len({r.doc_id for r in kept} - {None}) == 4 and {1, 2} <= {r.doc_id for r in kept}
+
+
 def test_overlap_counts():
     rows = [np.array(r, np.uint64) for r in ([1, 2, 3], [2, 3, 9], [], [7])]
     assert overlap_counts(rows, columns=1).tolist()[0] == [3, 2, 0, 0] or overlap_counts(rows, columns=1)[0, 1] == 2
