@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.ngram_join import similar_documents
 from blotter.llm.staging import read_table
 
 CAPACITY = 2048
@@ -49,17 +50,18 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return placed
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, cluster: str | None = None) -> DataFrame:
     """``doc_id, piece, first_word, n_words, bin, position``: where each document's words go.
 
     Sequences hold ``capacity`` words.  A longer document is cut into full
     pieces, each alone in its sequence, and a rest that is packed like a
     short document.  Documents without words, with a null text too, take no
-    room and get no row.  Texts that are equal but for case and surrounding
-    blanks are one duplicate cluster.  ``docs`` needs doc_id, text and source.
+    room and get no row.  The column named by ``cluster`` holds duplicate
+    clusters; without one, texts that are equal but for case and surrounding
+    blanks are a cluster.  ``docs`` needs doc_id, text and source.
     """
     words = docs.select("doc_id", "source", F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("words"),
-                        F.xxhash64(F.lower(F.trim("text"))).alias("cluster")).where("words > 0")
+                        (F.col(cluster) if cluster else F.xxhash64(F.lower(F.trim("text")))).alias("cluster")).where("words > 0")
     pieces = (words.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("words") - 1) / capacity).cast("int"))))
               .withColumn("first_word", F.col("piece").cast("long") * capacity)
               .withColumn("n_words", F.least(F.col("words") - F.col("first_word"), F.lit(capacity).cast("long"))))
@@ -78,6 +80,12 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 pack, "doc_id long, piece int, first_word long, n_words long, bin long, position long"))
 
 
+def pack_apart(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pack_documents`` with near copies in different sequences."""
+    clusters = similar_documents(docs).select("doc_id", F.col("component_id").alias("_cluster")).dropDuplicates(["doc_id"])
+    return pack_documents(docs.join(clusters, "doc_id", "left"), capacity, "_cluster")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing of all documents."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """The packing of all documents, near copies apart."""
+    return pack_apart(read_table(spark, data_dir, "documents"))

@@ -14,7 +14,7 @@ from blotter.llm.bpe import WordBpe, decode_documents, encode_and_decode, encode
 from blotter.llm.components import connected_components
 from blotter.llm.language import identify_languages, learn_languages
 from blotter.llm.ngram_join import drop_near_duplicates, overlap_counts, similar_documents
-from blotter.llm.packing import best_fit, pack_documents
+from blotter.llm.packing import best_fit, pack_apart, pack_documents
 from blotter.llm.passages import drop_repeated_passages, repeated_passages, seed_places, shared_spans
 from blotter.llm.quality import keep_good_documents
 from blotter.llm.secrets import find_secrets, redact_secrets
@@ -238,6 +238,12 @@ def test_packing(spark):
         assert not {3, 4} <= {r.doc_id for r in rows}
 
 
+def test_near_copies_are_packed_apart(spark):
+    text = prose(random.Random(14), 60)
+    rows = pack_apart(documents(spark, [text, f"{text} tail"]), capacity=500).collect()
+    assert len(rows) == len({r.bin for r in rows}) == 2
+
+
 def test_shards(spark, texts):
     rng = random.Random(8)
     many = [*texts[:30], *(prose(rng, rng.randrange(5, 60)) for _ in range(400)), *["copy " * 30] * 90]
