@@ -140,11 +140,10 @@ def test_each_copy_of_a_passage_in_a_later_document(spark):
 def test_passages_around_a_common_line(spark):
     rng = random.Random(13)
     texts, want = [], set()
-    line = prose(rng, 40, 9999)
-    texts += [f"{prose(rng, 30, 9999)} {line} {prose(rng, 30, 9999)}" for _ in range(3)]
-    for _ in range(12):
+    for _ in range(40):
+        line = prose(rng, 40, 9999)
         passage = f"{line} {prose(rng, 15, 9999)}"
-        texts += [f"{prose(rng, 30, 9999)} {passage} {prose(rng, 30, 9999)}" for _ in range(2)]
+        texts += [f"{prose(rng, 30, 9999)} {part} {prose(rng, 30, 9999)}" for part in (line, passage, passage)]
         want.add((len(texts) - 1, len(texts) - 2, 55))
     found = repeated_passages(documents(spark, texts)).collect()
     assert {(r.doc_id, r.kept_doc_id, r.n_words) for r in found} == want
