@@ -10,13 +10,14 @@ the tokens of a few documents, and counts can be read without any tokens.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ from blotter.llm.bpe import SPACE
 from blotter.llm.staging import read_table
 from blotter.session import new_run_dir
 
-#: Blanks and the text up to the next blank: byte-level pieces never reach over such a boundary.
-UNITS = rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
+#: Blanks with the word after them, apart from a full stop or comma that ends it, or with all up to the
+#: next blank.  Byte-level pieces never reach over such a boundary.
+UNITS = rf"[{SPACE}]*[A-Za-z]++(?![^{SPACE}.,])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 #: Characters of known units that a worker process keeps; the table is emptied when it is full.
-KNOWN_CHARACTERS = 16 << 20
+KNOWN_CHARACTERS = 4 << 20
 ROWS = 256
 
 COLUMNS = "part int, doc_id long, first long, n_tokens int, token_ids array<int>"
@@ -55,16 +57,16 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.units = regex.compile(UNITS)
+        self.units = re.compile(UNITS)
         self.known: dict[str, bytes] = {}
         self.characters = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers; none for a null text."""
+        """The ids of each text as 32-bit integers; none for a null text."""
         units = [self.units.findall(text or "") for text in texts]
         new = [u for u in set().union(*units) if u not in self.known]
         for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[unit] = np.array(found.ids, "<u4").tobytes()
+            self.known[unit] = array("I", found.ids).tobytes()
         self.characters += sum(map(len, new))
         encoded = [b"".join(map(self.known.__getitem__, u)) for u in units]
         if self.characters > KNOWN_CHARACTERS:
@@ -81,8 +83,8 @@ def text_encoder(tokenizer: str) -> TextEncoder:
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Write the ids of every text, followed by ``end_id``, to a new folder ``path``.
 
-    ``tokenizer`` is the content of a byte-level BPE tokenizer file.  Null texts
-    count as empty.  Null ids come first; rows that share an id are ordered by the
+    ``tokenizer`` is the content of a byte-level BPE tokenizer file whose special
+    tokens hold no blank, full stop or comma.  Null texts count as empty.  Null ids come first; rows that share an id are ordered by the
     hash of their text.  An empty table gives a file without rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
