@@ -26,9 +26,12 @@ from blotter.llm.bpe import SPACE
 from blotter.llm.staging import read_table
 from blotter.session import new_run_dir
 
-#: Blanks with the word after them, apart from a full stop or comma that ends it, or with all up to the
-#: next blank.  Byte-level pieces never reach over such a boundary.
-UNITS = rf"[{SPACE}]*[A-Za-z]++(?![^{SPACE}.,])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
+ENDS = ".,;:!?"
+#: Blanks with the word after them, up to a sign in ENDS that follows a letter or digit, or up to the next
+#: blank.  Byte-level pieces never reach over such a boundary.
+UNITS = rf"[{SPACE}]*[^{SPACE}{ENDS}]*[A-Za-z0-9À-ÖØ-öø-ɏ](?![^{SPACE}{ENDS}])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
+#: Units that can be encoded as lines of one text.
+LINE = rf" ?[^{SPACE}]+"
 #: Characters of known units that a worker process keeps; the table is emptied when it is full.
 KNOWN_CHARACTERS = 4 << 20
 ROWS = 256
@@ -57,18 +60,34 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.units = re.compile(UNITS)
+        self.units, self.line = re.compile(UNITS), re.compile(LINE)
+        self.line_end, = self._ids(["\n"])[0]
         self.known: dict[str, bytes] = {}
         self.characters = 0
 
+    def _ids(self, texts: list[str]) -> list[array]:
+        return [array("I", e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, units: list[str]) -> None:
+        """Encode new units: most as lines of one text, which costs less than many short texts."""
+        lines = [u for u in units if self.line.fullmatch(u)]
+        ids = np.frombuffer(self._ids(["\n".join([*lines, ""])])[0], np.uint32)
+        ends = np.flatnonzero(ids == self.line_end)
+        data, start = ids.tobytes(), 0
+        for unit, end in zip(lines, (4 * ends).tolist()):
+            self.known[unit] = data[start:end]
+            start = end + 4
+        others = [u for u in units if u not in self.known]
+        self.known.update((u, i.tobytes()) for u, i in zip(others, self._ids(others)))
+        self.characters += sum(map(len, units))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as 32-bit integers; none for a null text."""
         units = [self.units.findall(text or "") for text in texts]
-        new = [u for u in set().union(*units) if u not in self.known]
-        for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[unit] = array("I", found.ids).tobytes()
-        self.characters += sum(map(len, new))
-        encoded = [b"".join(map(self.known.__getitem__, u)) for u in units]
+        encoded = [list(map(self.known.get, u)) for u in units]
+        self._learn(list({unit for u, ids in zip(units, encoded) if None in ids
+                          for unit, i in zip(u, ids) if i is None}))
+        encoded = [b"".join(map(self.known.__getitem__, u) if None in ids else ids) for u, ids in zip(units, encoded)]
         if self.characters > KNOWN_CHARACTERS:
             self.known, self.characters = {}, 0
         return encoded
@@ -84,7 +103,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """Write the ids of every text, followed by ``end_id``, to a new folder ``path``.
 
     ``tokenizer`` is the content of a byte-level BPE tokenizer file whose special
-    tokens hold no blank, full stop or comma.  Null texts count as empty.  Null ids come first; rows that share an id are ordered by the
+    tokens hold no blank or sign in ENDS.  Null texts count as empty.  Null ids come first; rows that share an id are ordered by the
     hash of their text.  An empty table gives a file without rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -128,10 +147,11 @@ def token_checksums(files: DataFrame) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of rows read from token files, counted from the ids themselves."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [i.values.to_numpy().astype("<u4") for i in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(map(len, ids), pa.int64()),
-                 pa.array(map(zlib.crc32, ids), pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+            ids = memoryview(batch.column(2).values.to_numpy().astype("<u4", copy=False)).cast("B")
+            ends = batch.column(2).offsets.to_numpy().astype(np.int64)
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip((4 * ends[:-1]).tolist(), (4 * ends[1:]).tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.diff(ends)), pa.array(sums, pa.int64())],
+                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return files.select("doc_id", "start", "token_ids").mapInArrow(
         check, "doc_id long, start long, n_tokens long, ids_crc32 long")
