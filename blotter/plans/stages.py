@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.cleaning import drop_incomplete, normalize_labels, quarantine, union_feeds
 from blotter.operators.conform import conform_current_feed, conform_legacy_feed
-from blotter.operators.incremental import apply_extracts
 from blotter.operators.profiling import stage_counts
 from blotter.operators.quantiles import filter_within_fences, iqr_fences
 from blotter.operators.snapshot import latest_by_key
 from blotter.session import new_run_dir, table_path
+from blotter.sources.extract_store import append_new_versions, load_date_report, read_extracts, read_snapshot, replace_load_dates
 from blotter.sources.feeds import read_current_feed, read_legacy_feed, read_study_areas
 
 LEGACY_TABLE = "legacy_incidents"
@@ -163,13 +163,24 @@ def ingest_current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_feed_snapshot(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """The newest version of each current-feed record, upserted into a snapshot table.
 
-    The extracts are merged into the snapshot at ``table_dir`` (a new
-    folder by default) keyed by record id: an older load never replaces a
-    newer one, and running again over the same extracts leaves the table
-    unchanged.
+    Versions not stored yet are added to the store of extracts at ``table_dir`` (a
+    new folder by default), and the snapshot is taken from it: an older load never
+    replaces a newer one, and running again over the same extracts changes nothing.
     """
-    target = table_dir or f"{new_run_dir(spark, 'current_snapshot')}/snapshot"
-    return apply_extracts(spark, IncidentTables(spark, data_dir).current_source, target)
+    store = table_dir or new_run_dir(spark, "extracts")
+    append_new_versions(IncidentTables(spark, data_dir).current, store)
+    return written(read_snapshot(spark, store), spark, "snapshot")
+
+
+def store_extracts_by_load_date(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Keep all deliveries by load date and report what each date brought.
+
+    A load date delivered again replaces only its own rows in the store at
+    ``table_dir`` (a new folder by default).
+    """
+    store = table_dir or new_run_dir(spark, "extracts")
+    replace_load_dates(IncidentTables(spark, data_dir).current, store)
+    return load_date_report(read_extracts(spark, store))
 
 
 def merge_incident_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,6 +329,15 @@ _CANONICAL = "record_id, incident_id, category, district, lon, lat, occurred_at"
 LEGACY_CONFORMED_SQL = INCIDENT_STAGES_SQL + f"SELECT {_CANONICAL} FROM legacy_conformed"
 CURRENT_CONFORMED_SQL = INCIDENT_STAGES_SQL + f"SELECT {_CANONICAL}, loaded_at FROM current_conformed"
 CURRENT_SNAPSHOT_SQL = INCIDENT_STAGES_SQL + f"SELECT {_CANONICAL}, loaded_at FROM current_snapshot"
+LOAD_DATE_REPORT_SQL = INCIDENT_STAGES_SQL + """
+, versions AS (
+  SELECT record_id, loaded_at, count(*) AS n, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at) AS place
+  FROM current_conformed GROUP BY record_id, loaded_at)
+SELECT CAST(loaded_at AS DATE) AS load_date, CAST(sum(n) AS BIGINT) AS n_delivered,
+       CAST(count_if(place = 1) AS BIGINT) AS n_new, CAST(count_if(place > 1) AS BIGINT) AS n_revised,
+       CAST(sum(n - 1) AS BIGINT) AS n_copies
+FROM versions GROUP BY ALL
+"""
 QUARANTINE_SQL = INCIDENT_STAGES_SQL + """
 SELECT feed, record_id,
        list_filter([CASE WHEN incident_id IS NULL THEN 'incident_id' END,

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.geometry import DOWNTOWN_RING
-from blotter.operators.incremental import apply_extracts
 from blotter.plans.spatial import ring_sql
-from blotter.plans.stages import CURRENT_SNAPSHOT_SQL, INCIDENT_STAGES_SQL, IncidentTables
+from blotter.plans.stages import CURRENT_SNAPSHOT_SQL, INCIDENT_STAGES_SQL, current_feed_snapshot
 from blotter.session import new_run_dir
+from blotter.sources.extract_store import read_snapshot
 from blotter.streaming import first_version_counts as counts
 from blotter.streaming.landing import land_current_feed, read_landed
-from blotter.streaming.snapshot_stream import read_snapshot, stream_snapshot
+from blotter.streaming.snapshot_stream import stream_snapshot
 
 CURRENT_PATTERN = "current_incidents*.parquet"
 
@@ -52,11 +52,13 @@ def stream_downtown_daily_counts(spark: SparkSession, data_dir: str) -> DataFram
     return counts.read_counts(spark, f"{run}/out", ["date"])
 
 
-def apply_feed_extracts_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed's extracts to a snapshot table in load order, resumably."""
-    run = new_run_dir(spark, "incremental-snapshot")
-    raw = IncidentTables(spark, data_dir).current_source
-    return apply_extracts(spark, raw, f"{run}/snapshot")
+def apply_feed_extracts_incrementally(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Apply the extracts that the store lacks and write the snapshot.
+
+    The stored load times are the job's progress: a stopped run goes on with the
+    versions still missing, in the order in which they were loaded or any other.
+    """
+    return current_feed_snapshot(spark, data_dir, table_dir)
 
 
 # Expected-result SQL (DuckDB) for the final result of each stream over all extracts.

@@ -1,11 +1,9 @@
 """Maintain the latest-version snapshot continuously from the extract stream.
 
-Each micro-batch is reduced to its newest version per record and upserted
-into the snapshot table: the batch's versions are committed as a delta
-merged on read (with periodic compaction into a full copy, see
-``blotter.operators.incremental``).  The newest version wins, so a batch
-that a restart applies again changes nothing, an older version arriving late
-never replaces a newer one, and a new checkpoint can go on with an old table.
+Each micro-batch adds its versions to the store of extracts, from which one
+aggregation takes the newest version of each record.  So a batch that a restart
+applies again changes nothing, an older version arriving late never replaces a
+newer one, and a new checkpoint can go on with an old table.
 """
 
 from __future__ import annotations
@@ -13,39 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.conform import conform_current_feed
-from blotter.operators.incremental import DEFAULT_COMPACT_EVERY, commit_changes, read_versioned
-from blotter.operators.snapshot import latest_by_key
-from blotter.sources.commit_log import CommitLog
+from blotter.sources.extract_store import append_new_versions
 from blotter.streaming.feed_stream import read_current_stream, run_to_end
 
 
-def snapshot_upserter(table_dir: str, compact_every: int = DEFAULT_COMPACT_EVERY):
-    """A ``foreachBatch`` function upserting conformed rows into ``table_dir``."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = CommitLog(spark, table_dir)
-        head = log.latest()
-        seq = head["seq"] + 1 if head else 1
-        commit_changes(spark, log, seq, latest_by_key(batch, "record_id", "loaded_at"), None, compact_every)
-
-    return upsert
-
-
 def stream_snapshot(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                     pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                     available_now: bool = True):
-    """Start (and, with ``available_now``, finish) the snapshot stream."""
+    """Start (and, with ``available_now``, finish) the stream that keeps the store at ``table_dir``."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        append_new_versions(batch, table_dir)
+
     stream = conform_current_feed(read_current_stream(spark, source_dir, pattern, max_files_per_trigger))
-    writer = (stream.writeStream.foreachBatch(snapshot_upserter(table_dir))
-              .option("checkpointLocation", checkpoint_dir))
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         run_to_end(query)
     return query
-
-
-def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest committed snapshot, or None before the first batch."""
-    return read_versioned(spark, CommitLog(spark, table_dir))

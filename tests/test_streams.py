@@ -12,13 +12,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.incremental import apply_extracts
-from blotter.sources.commit_log import CommitLog
+from blotter.operators.conform import conform_current_feed
 from blotter.plans.stages import IncidentTables
 from blotter.sources.feeds import MissingColumnsError, read_current_feed, read_legacy_feed, scan_csv
+from blotter.sources.extract_store import append_new_versions, read_extracts, read_snapshot, replace_load_dates
 from blotter.streaming import first_version_counts as counts
 from blotter.streaming.landing import land_current_feed, read_landed
-from blotter.streaming.snapshot_stream import read_snapshot, stream_snapshot
+from blotter.streaming.snapshot_stream import stream_snapshot
 from tests.conftest import data_dir, diff_rows, duck_for, rows_of_duck, rows_of_spark
 
 
@@ -68,14 +68,33 @@ def test_snapshot_stream_matches_batch(spark, extracts, expected_snapshot):
     assert same_rows(read_snapshot(spark, f"{run}/table").collect(), expected_snapshot)
 
 
-def test_incremental_apply_resumes(spark, expected_snapshot):
-    raw = IncidentTables(spark, data_dir("sf0.001")).current_source
-    table = tempfile.mkdtemp(prefix="incremental-") + "/snapshot"
-    apply_extracts(spark, raw, table, loads_per_step=60, max_steps=2)
-    resumed = apply_extracts(spark, raw, table, loads_per_step=60)
-    assert same_rows(resumed.collect(), expected_snapshot)
-    again = apply_extracts(spark, raw, table, loads_per_step=60)
-    assert same_rows(again.collect(), expected_snapshot)
+def test_extracts_are_applied_once(spark, expected_snapshot):
+    rows = IncidentTables(spark, data_dir("sf0.001")).current
+    store = tempfile.mkdtemp(prefix="incremental-") + "/extracts"
+    load_times = [r[0] for r in rows.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    stopped = F.col("loaded_at") <= F.lit(load_times[len(load_times) // 3])
+    append_new_versions(rows.where(stopped), store)
+    # A write that stopped half-way through the next extracts.
+    append_new_versions(rows.where(~stopped & (F.col("record_id") % 3 == 0)), store)
+    for _ in range(2):
+        append_new_versions(rows, store)
+        assert same_rows(read_snapshot(spark, store).collect(), expected_snapshot)
+        n_stored = read_extracts(spark, store).select("record_id", "loaded_at").distinct().count()
+        assert n_stored == rows.select("record_id", "loaded_at").distinct().count()
+
+
+def test_a_load_date_replaces_only_its_own_rows(spark):
+    rows = IncidentTables(spark, data_dir("sf0.001")).current
+    day = F.to_date("loaded_at")
+    first, second = [r[0] for r in rows.groupBy(day.alias("d")).count().where("count > 2").orderBy("d").limit(2).collect()]
+    store = tempfile.mkdtemp(prefix="load-dates-") + "/extracts"
+    replace_load_dates(rows.where(day == second), store)
+    replace_load_dates(rows.where(day == first), store)
+    fewer = rows.where(day == first).limit(1).collect()
+    for _ in range(2):
+        replace_load_dates(spark.createDataFrame(fewer, rows.schema), store)
+        kept = read_extracts(spark, store).drop("load_date").collect()
+        assert same_rows(kept, fewer + rows.where(day == second).collect())
 
 
 def test_hourly_counts_independent_of_batches(spark, extracts):
@@ -120,16 +139,6 @@ def test_csv_quoting_and_empty_fields(spark):
     assert (row.a, row.b, row.c) == ("x, y", None, None)
 
 
-def test_incremental_apply_with_compaction(spark, expected_snapshot):
-    raw = IncidentTables(spark, data_dir("sf0.001")).current_source
-    table = tempfile.mkdtemp(prefix="incremental-compact-") + "/snapshot"
-    apply_extracts(spark, raw, table, loads_per_step=40, max_steps=3, compact_every=2)
-    done = apply_extracts(spark, raw, table, loads_per_step=40, compact_every=2)
-    assert same_rows(done.collect(), expected_snapshot)
-    kinds = [r["kind"] for r in CommitLog(spark, table).records()]
-    assert kinds.count("base") >= 2 and "delta" in kinds
-
-
 @pytest.fixture(scope="module")
 def shuffled(extracts):
     """The same extracts, delivered newest first."""
@@ -160,9 +169,10 @@ def test_arrival_order_changes_nothing(spark, shuffled, expected_snapshot):
 def test_late_extract_is_applied(spark, expected_snapshot):
     raw = IncidentTables(spark, data_dir("sf0.001")).current_source
     late = F.col("data_loaded_at") < F.lit("2018-09-01").cast("timestamp_ntz")
-    table = tempfile.mkdtemp(prefix="late-extract-") + "/snapshot"
-    apply_extracts(spark, raw.where(~late), table)
-    assert same_rows(apply_extracts(spark, raw, table).collect(), expected_snapshot)
+    store = tempfile.mkdtemp(prefix="late-extract-") + "/extracts"
+    append_new_versions(conform_current_feed(raw.where(~late)), store)
+    append_new_versions(conform_current_feed(raw), store)
+    assert same_rows(read_snapshot(spark, store).collect(), expected_snapshot)
 
 
 def test_stream_reads_a_folder_of_part_files(spark, extracts, expected_snapshot):
