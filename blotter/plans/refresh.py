@@ -43,7 +43,8 @@ REPORT_JOBS: tuple[Job, ...] = (
     reports.busiest_location_share_by_month, reports.category_trend_by_district,
     feed_history.nowcast_monthly_counts, planning.build_incident_table, planning.build_olap_cube,
     planning.recover_missing_locations, planning.daily_spike_alerts, planning.forecast_district_days,
-    planning.near_repeat_burglaries, planning.place_patrol_posts,
+    planning.near_repeat_burglaries, planning.place_patrol_posts, planning.co_occurring_offences,
+    profiles.unmatched_category_labels, profiles.missing_mix_chi_square, spatial.significant_grid_cells,
     spatial.tag_downtown, spatial.downtown_incidents, spatial.sunday_downtown_incidents,
     spatial.sunday_downtown_counts, spatial.downtown_flag_counts, spatial.incidents_per_study_area,
     spatial.study_area_top_categories, spatial.study_area_monthly_counts, spatial.density_grid,

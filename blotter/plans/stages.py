@@ -22,6 +22,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import drop_incomplete, normalize_labels, quarantine, union_feeds
 from blotter.operators.conform import conform_current_feed, conform_legacy_feed
@@ -81,9 +82,10 @@ class IncidentTables:
         """Some columns of merged; the snapshot then gathers only these from the feed."""
         if "merged" in self.__dict__ or "snapshot" in self.__dict__:
             return self.merged.select(*names)
-        own = [n for n in names if n != "record_id"]
+        own = [n for n in names if n not in ("feed", "record_id")]
         newest = latest_by_key(self.current.select("record_id", "loaded_at", *own), "record_id", "loaded_at")
-        return self.legacy.select(*names).unionByName(newest.select(*names))
+        tagged = lambda df, feed: df.withColumn("feed", F.lit(feed)).select(*names)
+        return tagged(self.legacy, "legacy").unionByName(tagged(newest, "current"))
 
     @cached_property
     def corrected(self) -> DataFrame:
