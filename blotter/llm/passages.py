@@ -202,15 +202,14 @@ def _candidates(docs: DataFrame, least: int) -> DataFrame:
     return stage(seeds.union(around).where("doc_id > kept_doc_id").select("doc_id", "kept_doc_id").distinct(), "passage-pairs")
 
 
-def repeated_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id, kept_doc_id, start_byte, end_byte, n_words, cluster_id`` of each repeated passage.
+def find_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEAST_WORDS) -> DataFrame:
+    """``doc_id, kept_doc_id, start_byte, end_byte, n_words`` of each repeated passage.
 
     A passage of ``least`` words or more that an earlier document (by doc_id)
     holds too, word for word or with a Jaccard ``similarity`` of its 5-word
     shingles and at most ``GAP`` changed words in a row, is to be removed,
     each time it stands in the later document; ``kept_doc_id`` is the earlier
-    one (a row for each that is found) and ``cluster_id`` the first one linked
-    through repeated passages.  The first document with a passage keeps it.
+    one (a row for each that is found).  The first document with a passage keeps it.
     Null, empty and shorter texts have no passages, and what only one document
     repeats doesn't count.  Start and end are places in the text's UTF-8
     bytes.  ``docs`` needs distinct doc_ids.
@@ -228,10 +227,15 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEA
     wanted = pairs.select("doc_id").union(pairs.select("kept_doc_id")).distinct()
     texts = keep_likely(docs, "doc_id", wanted)
     kept_texts = texts.select(F.col("doc_id").alias("kept_doc_id"), F.col("text").alias("kept_text"))
-    found = stage(pairs.join(texts, "doc_id").join(kept_texts, "kept_doc_id")
-                  .select("doc_id", "kept_doc_id", "text", "kept_text")
-                  .mapInPandas(verify, "doc_id long, kept_doc_id long, start_byte long, end_byte long, n_words long"),
-                  "passages")
+    return stage(pairs.join(texts, "doc_id").join(kept_texts, "kept_doc_id")
+                 .select("doc_id", "kept_doc_id", "text", "kept_text")
+                 .mapInPandas(verify, "doc_id long, kept_doc_id long, start_byte long, end_byte long, n_words long"),
+                 "passages")
+
+
+def repeated_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEAST_WORDS) -> DataFrame:
+    """``find_passages`` with ``cluster_id``, the first document linked through repeated passages."""
+    found = find_passages(docs, similarity, least)
     clusters = connected_components(found, "doc_id", "kept_doc_id")
     return found.join(clusters, F.col("doc_id") == F.col("node")).drop("node").withColumnRenamed("component", "cluster_id")
 
@@ -243,7 +247,7 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages; a document of which nothing is left goes."""
-    found = repeated_passages(docs)
+    found = find_passages(docs)
     left = replace_spans(docs, found, "")
     emptied = found.select("doc_id").distinct().withColumn("_changed", F.lit(True))
     return (left.join(emptied, "doc_id", "left").where(F.col("_changed").isNull() | F.col("text").rlike(r"\S"))

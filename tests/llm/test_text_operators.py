@@ -14,7 +14,7 @@ from blotter.llm.bpe import WordBpe, decode_documents, encode_and_decode, encode
 from blotter.llm.components import connected_components
 from blotter.llm.language import identify_languages, learn_languages
 from blotter.llm.ngram_join import drop_near_duplicates, overlap_counts, similar_documents
-from blotter.llm.packing import best_fit, pack_apart, pack_documents
+from blotter.llm.packing import best_fit, near_copy_clusters, pack_documents, sketch
 from blotter.llm.passages import drop_repeated_passages, repeated_passages, seed_places, shared_spans
 from blotter.llm.quality import keep_good_documents
 from blotter.llm.secrets import find_secrets, redact_secrets
@@ -239,8 +239,28 @@ def test_packing(spark):
 
 def test_near_copies_are_packed_apart(spark):
     text = prose(random.Random(14), 60)
-    rows = pack_apart(documents(spark, [text, f"{text} tail"]), capacity=500).collect()
+    rows = pack_documents(documents(spark, [text, f"{text} tail"]), capacity=500).collect()
     assert len(rows) == len({r.bin for r in rows}) == 2
+    same = documents(spark, ["one text"] * 3).withColumn("doc_id", F.lit(None).cast("long")).withColumn("source", F.lit(None).cast("string"))
+    assert len({r.bin for r in pack_documents(same).collect()}) == 3
+    assert pack_documents(same.limit(0)).count() == 0
+
+
+def test_most_near_copies_share_a_cluster():
+    rng = random.Random(15)
+    texts = []
+    for _ in range(80):
+        words = prose(rng, rng.randrange(30, 400), 5000).split()
+        for _ in range(4):
+            copy = list(words)
+            for _ in range(rng.randrange(1 + len(words) // 40)):
+                copy[rng.randrange(len(copy))] = "edited"
+            texts.append(" ".join(copy))
+    clusters = near_copy_clusters([sketch(word_hashes(t)[0]) for t in texts])
+    sets = [shingles(t, 5) for t in texts]
+    near = [(a, b) for a, b in combinations(range(len(texts)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert sum(clusters[a] == clusters[b] for a, b in near) >= 0.95 * len(near) > 200
+    assert all(a // 4 == b // 4 for a, b in combinations(range(len(texts)), 2) if clusters[a] == clusters[b])
 
 
 def test_shards(spark, texts):
@@ -259,3 +279,25 @@ def test_shards(spark, texts):
     assert all(len(s) == 1 for s in by_text.values())
     assert len(loads) == 6 and max(loads.values()) <= 1.2 * max(sum(loads.values()) / 6, 90 * 166)
     assert shard_by_bytes(documents(spark, many).limit(0), 6).count() == 0
+
+
+def test_the_corpus_pipeline(spark, tmp_path):
+    """All stages one after another on a few documents with odd rows; credentials are made up."""
+    import corpus_pipeline
+    rng = random.Random(16)
+    base = [prose(rng, 90, 3000) for _ in range(30)]
+    passage = prose(rng, 70, 3000)
+    texts = [*base, f"{base[3]} tail", f"{prose(rng, 60, 3000)} {passage} {prose(rng, 60, 3000)}",
+             f"{prose(rng, 60, 3000)} {passage} {prose(rng, 60, 3000)}", f'{base[5]} password="{"9f8e7d6c5b4a" * 3}" x' + prose(rng, 60, 3000),
+             None, "", " ".join(["again"] * 4000)]
+    docs = documents(spark, texts).drop("component").union(
+        spark.createDataFrame([(None, base[0], "en", None, None), (1, base[1], None, "s", 3)], "doc_id long, text string, lang string, source string, n_chars long"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1, 0), (99, None, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    packed = {r.doc_id for r in rows}
+    assert set(range(30)) <= packed and 30 not in packed
+    words = {}
+    for r in rows:
+        words[r.doc_id] = words.get(r.doc_id, 0) + r.n_words
+    assert words[31] == 190 and words[32] == 120
