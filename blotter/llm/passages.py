@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
-from blotter.llm.shingles import mix, shingle_hashes, word_hashes
+from blotter.llm.shingles import mix, word_hashes
 from blotter.llm.spans import replace_spans
 from blotter.llm.staging import keep_likely, read_table, stage
 
@@ -28,9 +28,10 @@ LEAST_WORDS = 50
 #: Words of a seed, and neighbouring places of which the lowest hash is one.  Any
 #: 25 equal words hold a seed, and a passage of 50 words or more with a Jaccard
 #: similarity of 0.8 always has 25 equal words between two edits.
-SEED, NEIGHBOURS = 16, 10
+SEED, NEIGHBOURS = 10, 16
+CORE = SEED + NEIGHBOURS - 1
 #: Equal runs of so many words show how two texts are aligned.
-ANCHOR = 8
+ANCHOR = 5
 #: Most changed words between two equal runs of one passage.
 GAP = 10
 
@@ -45,11 +46,26 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return out
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of each run of ``size`` words, from those of runs of one, two, four and more."""
+    part, width, whole, done = words, 1, None, 0
+    while done < size:
+        if size & width:
+            rest = part[done:]
+            n = min(len(rest), len(rest) if whole is None else len(whole))
+            whole = rest if whole is None else mix(whole[:n] * np.uint64(0x9E3779B97F4A7C15) + rest[:n])
+            done += width
+        if done < size:
+            part = mix(part[:-width] * np.uint64(0x9E3779B97F4A7C15) + part[width:])
+            width *= 2
+    return whole
+
+
 def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of each seed: the lowest hash of some ``NEIGHBOURS`` places around it."""
     if len(words) < SEED + NEIGHBOURS - 1:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = shingle_hashes(words, SEED)
+    hashes = run_hashes(words, SEED)
     lowest = _sliding(hashes, NEIGHBOURS, np.minimum)
     edge = np.zeros(NEIGHBOURS - 1, np.uint64)
     places = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), NEIGHBOURS, np.maximum) == hashes)
@@ -73,14 +89,29 @@ def _seeds(docs: DataFrame) -> DataFrame:
 
 
 def _equal_places(a: np.ndarray, b: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``a`` whose next ``width`` words ``b`` holds too, and the first such place of ``b``."""
+    """Places of ``a`` whose next ``width`` words ``b`` holds too, and such a place of ``b``.
+
+    Of several places of ``b`` the one counts that is nearest to where the last
+    words with a single place lead, so repetitive texts are aligned as a whole.
+    """
     if min(len(a), len(b)) < width:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    x, y = shingle_hashes(a, width), shingle_hashes(b, width)
+    x, y = run_hashes(a, width), run_hashes(b, width)
     order = np.argsort(y, kind="stable")
-    at = np.minimum(np.searchsorted(y[order], x), len(y) - 1)
-    found = np.flatnonzero(y[order[at]] == x)
-    return found, order[at[found]]
+    y = y[order]
+    low = np.searchsorted(y, x)
+    found = np.flatnonzero(y[np.minimum(low, len(y) - 1)] == x)
+    low = low[found]
+    high, place = np.searchsorted(y, x[found], side="right"), order[low]
+    several = high - low > 1
+    if several.any():
+        known = np.where(several, 0, np.arange(len(found)))
+        wanted = np.clip(found + (place - found)[np.maximum.accumulate(known)], 0, len(b) - 1)
+        keys = np.searchsorted(y, y) * len(b) + order
+        after = np.searchsorted(keys, low * len(b) + wanted)
+        right, left = order[np.minimum(after, high - 1)], order[np.maximum(after - 1, low)]
+        place = np.where(np.abs(right - wanted) < np.abs(left - wanted), right, left)
+    return found, place
 
 
 def _merge(spans: list[tuple[int, int]]) -> list[list[int]]:
@@ -94,23 +125,23 @@ def _merge(spans: list[tuple[int, int]]) -> list[list[int]]:
 
 
 def _equal_runs(a: np.ndarray, b: np.ndarray, exact: list[list[int]]) -> np.ndarray:
-    """``start, end, shift`` of equal runs of a shingle or more, in order; ``b`` holds each ``shift`` words further on.
+    """``start, end, shift`` of equal runs of ``ANCHOR`` words or more, in order; ``b`` holds each ``shift`` words further on.
 
-    Runs well inside an ``exact`` passage add nothing to it and are left out.
+    Runs well inside an ``exact`` passage add nothing to it and are left out, as
+    are those from which no run of ``CORE`` words can be reached over small gaps.
     """
     i, j = _equal_places(a, b, ANCHOR)
-    inner = np.zeros(len(a) + 1, bool)
+    if not len(i):
+        return np.empty((0, 3), np.int64)
+    breaks = np.flatnonzero((np.diff(i) != 1) | (np.diff(j) != 1)) + 1
+    first, last = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(i)]]) - 1
+    start, end, shift = i[first], i[last] + ANCHOR, (j - i)[first]
+    group = np.cumsum(np.concatenate([[0], start[1:] > end[:-1] + GAP]))
+    inner = np.zeros(len(a), bool)
     for x, y in exact:
-        inner[x + 1:max(x + 1, y - ANCHOR)] = True
-    runs = [np.empty((0, 3), np.int64)]
-    for shift in np.unique((j - i)[~inner[i]]):
-        lo, hi = max(0, -shift), min(len(a), len(b) - shift)
-        same = np.concatenate(([False], a[lo:hi] == b[lo + shift:hi + shift], [False]))
-        edges = np.flatnonzero(same[1:] != same[:-1]) + lo
-        run = np.stack([edges[::2], edges[1::2], np.full(len(edges) // 2, shift)], axis=1)
-        runs.append(run[(run[:, 1] - run[:, 0] >= SHINGLE) & ~(inner[run[:, 0]] & inner[run[:, 1] - 1])])
-    found = np.concatenate(runs)
-    return found[np.lexsort((found[:, 1], found[:, 0]))]
+        inner[x + 1:max(x + 1, y - 1)] = True
+    kept = np.isin(group, group[end - start >= CORE]) & ~(inner[start] & inner[end - 1])
+    return np.stack([start, end, shift], axis=1)[kept]
 
 
 def _near_spans(runs: np.ndarray, similarity: float) -> list[tuple[int, int]]:
@@ -155,7 +186,7 @@ def surrounding_keys(words: np.ndarray, common: np.ndarray, least: int) -> np.nd
     places, hashes = places[some], hashes[some]
     keys = [np.empty(0, np.uint64)]
     if len(words) >= least:
-        runs = shingle_hashes(words, least)
+        runs = run_hashes(words, least)
         edges = np.zeros(len(words) + 1, np.int64)
         np.add.at(edges, np.maximum(0, places - least + SEED), 1)
         np.add.at(edges, places + 1, -1)

@@ -149,6 +149,16 @@ def test_passages_around_a_common_line(spark):
     assert {(r.doc_id, r.kept_doc_id, r.n_words) for r in found} == want
 
 
+def test_repetitive_texts_are_aligned_as_a_whole():
+    rng = random.Random(17)
+    line = prose(rng, 30, 9999)
+    numbered = lambda: " ".join(f"{line} n{rng.random()}" for _ in range(5000))
+    a, b = numbered(), f"{prose(rng, 40, 9999)} {numbered()}"
+    (start, end, words), = shared_spans(b, a, 0.8, 50)
+    assert words >= 5000 * 31 - 40 and end - start > 0.99 * len(a)
+    assert shared_spans(line, b, 0.8, 50) == []
+
+
 def test_byte_pair_encoding(spark, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
