@@ -21,17 +21,19 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from blotter.llm.bpe import SPACE
+from blotter.llm.bpe import SPACE, byte_letters
 from blotter.llm.staging import read_table
 from blotter.session import new_run_dir
 
 ENDS = ".,;:!?"
 #: Blanks with the word after them, up to a sign in ENDS that follows a letter or digit, or up to the next
 #: blank.  Byte-level pieces never reach over such a boundary.
-UNITS = rf"[{SPACE}]*[^{SPACE}{ENDS}]*[A-Za-z0-9À-ÖØ-öø-ɏ](?![^{SPACE}{ENDS}])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
-#: Units that can be encoded as lines of one text.
-LINE = rf" ?[^{SPACE}]+"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+UNITS = rf"[{SPACE}]*[^{SPACE}{ENDS}]*[0-9{LETTERS}](?![^{SPACE}{ENDS}])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
+#: Units that are one piece, which the vocabulary's merges alone encode.
+WORD = rf" ?[{LETTERS}]+"
 #: Characters of known units that a worker process keeps; the table is emptied when it is full.
 KNOWN_CHARACTERS = 4 << 20
 ROWS = 256
@@ -49,47 +51,43 @@ LAYOUT = {
 }
 
 
+class KnownUnits(dict):
+    """The ids of each unit of text; a new unit is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.merges = tokenizer, tokenizer.model
+        # Every unit comes once, so the library's own table of words is of no use.
+        self.merges._resize_cache(0)
+        self.word, self.letters = re.compile(WORD), dict(enumerate(byte_letters()))
+        self.characters = 0
+
+    def __missing__(self, unit: str) -> bytes:
+        if unit[0] == "\n" and unit[1:2].isalpha():
+            # A single line end is a piece of its own.
+            return self["\n"] + self[unit[1:]]
+        if self.word.fullmatch(unit):
+            ids = [p.id for p in self.merges.tokenize(unit.encode().decode("latin-1").translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
+        self.characters += len(unit)
+        self[unit] = found = array("I", ids).tobytes()
+        return found
+
+
 class TextEncoder:
     """Encodes with a tokenizer file's content, each distinct unit of text only once."""
 
     def __init__(self, tokenizer: str) -> None:
-        from tokenizers import Tokenizer
-
-        # The tasks already use all cores.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.units, self.line = re.compile(UNITS), re.compile(LINE)
-        self.line_end, = self._ids(["\n"])[0]
-        self.known: dict[str, bytes] = {}
-        self.characters = 0
-
-    def _ids(self, texts: list[str]) -> list[array]:
-        return [array("I", e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, units: list[str]) -> None:
-        """Encode new units: most as lines of one text, which costs less than many short texts."""
-        lines = [u for u in units if self.line.fullmatch(u)]
-        ids = np.frombuffer(self._ids(["\n".join([*lines, ""])])[0], np.uint32)
-        ends = np.flatnonzero(ids == self.line_end)
-        data, start = ids.tobytes(), 0
-        for unit, end in zip(lines, (4 * ends).tolist()):
-            self.known[unit] = data[start:end]
-            start = end + 4
-        others = [u for u in units if u not in self.known]
-        self.known.update((u, i.tobytes()) for u, i in zip(others, self._ids(others)))
-        self.characters += sum(map(len, units))
+        self.units, self.known = re.compile(UNITS), KnownUnits(self.tokenizer)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as 32-bit integers; none for a null text."""
-        units = [self.units.findall(text or "") for text in texts]
-        encoded = [list(map(self.known.get, u)) for u in units]
-        self._learn(list({unit for u, ids in zip(units, encoded) if None in ids
-                          for unit, i in zip(u, ids) if i is None}))
-        encoded = [b"".join(map(self.known.__getitem__, u) if None in ids else ids) for u, ids in zip(units, encoded)]
-        if self.characters > KNOWN_CHARACTERS:
-            self.known, self.characters = {}, 0
+        encoded = [b"".join(map(self.known.__getitem__, self.units.findall(text or ""))) for text in texts]
+        if self.known.characters > KNOWN_CHARACTERS:
+            self.known = KnownUnits(self.tokenizer)
         return encoded
 
 
@@ -103,8 +101,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """Write the ids of every text, followed by ``end_id``, to a new folder ``path``.
 
     ``tokenizer`` is the content of a byte-level BPE tokenizer file whose special
-    tokens hold no blank or sign in ENDS.  Null texts count as empty.  Null ids come first; rows that share an id are ordered by the
-    hash of their text.  An empty table gives a file without rows.
+    tokens hold no blank or sign in ENDS.  Null texts count as empty.  Null ids
+    come first; rows that share an id are ordered by the hash of their text.  An
+    empty table gives a file without rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
