@@ -93,7 +93,7 @@ def test_a_load_date_replaces_only_its_own_rows(spark):
     fewer = rows.where(day == first).limit(1).collect()
     for _ in range(2):
         replace_load_dates(spark.createDataFrame(fewer, rows.schema), store)
-        kept = read_extracts(spark, store).drop("load_date").collect()
+        kept = read_extracts(spark, store).drop("load_period").collect()
         assert same_rows(kept, fewer + rows.where(day == second).collect())
 
 
