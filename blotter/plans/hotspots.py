@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators import clustering as C
+from blotter.operators import density
 from blotter.operators import reports as R
 from blotter.operators.spatial import DEFAULT_CELL_SIZE, density_grid
-from blotter.plans.stages import IncidentTables, tables_for
+from blotter.plans.stages import IncidentTables, tables_for, written
 
 DEFAULT_K = 3
 DEFAULT_SEED = 1
@@ -235,3 +236,14 @@ def hotspot_drift_by_year(spark: SparkSession, data_dir: str, tables: IncidentTa
             rows += [(y, i, cx, cy, sizes.get(i, 0)) for i, (cx, cy) in enumerate(centers)]
     schema = T.StructType([T.StructField("year", T.IntegerType(), False), *_CLUSTER_SCHEMA.fields])
     return spark.createDataFrame(rows, schema)
+
+
+def dense_hotspots(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None,
+                   radius: float = 0.002, one_in: int = 200) -> DataFrame:
+    """Every trimmed row with the densely packed area that it belongs to, null for scattered incidents."""
+    write = lambda df, label: written(df, spark, label)
+    t = tables_for(spark, data_dir, tables)
+    with _trimmed_passes(t, tables is None, "feed", "record_id", "lon", "lat"):
+        points = t.trimmed.select("feed", "record_id", "lon", "lat")
+        points = write(points, "trimmed-places") if tables is None else points
+    return density.dense_hotspots(points, write, radius, one_in).select("feed", "record_id", "hotspot")

@@ -53,7 +53,8 @@ REPORT_JOBS: tuple[Job, ...] = (
     hotspots.hotspot_clusters, hotspots.assign_hotspot_clusters, hotspots.hotspot_cost,
     hotspots.kmeans_elbow, hotspots.kmeans_elbow_scaled, hotspots.hotspot_silhouette,
     hotspots.rank_hotspots, hotspots.cluster_density_grid, hotspots.hotspot_hourly_profile,
-    hotspots.hotspot_category_mix, hotspots.hotspot_drift_by_year,
+    hotspots.hotspot_category_mix, hotspots.hotspot_drift_by_year, hotspots.dense_hotspots,
+    spatial.nearest_study_area, planning.monthly_level_shifts,
 )
 
 def _write_job(job: Job, spark: SparkSession, data_dir: str, tables: IncidentTables, output_dir: str) -> str:

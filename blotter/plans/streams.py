@@ -52,6 +52,13 @@ def stream_downtown_daily_counts(spark: SparkSession, data_dir: str) -> DataFram
     return counts.read_counts(spark, f"{run}/out", ["date"])
 
 
+def stream_incident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of incidents at one place, each record once, late rows dropped."""
+    run = new_run_dir(spark, "bursts")
+    counts.stream_located_incidents(spark, data_dir, f"{run}/versions", f"{run}/checkpoint", CURRENT_PATTERN)
+    return counts.update_bursts(spark, f"{run}/versions", f"{run}/bursts")
+
+
 def apply_feed_extracts_incrementally(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Apply the extracts that the store lacks and write the snapshot.
 
@@ -80,3 +87,17 @@ DOWNTOWN_DAILY_FIRST_VERSION_COUNTS_SQL = INCIDENT_STAGES_SQL + _FIRST_VERSIONS
 SELECT CAST(occurred_at AS DATE) AS date, CAST(count(*) AS BIGINT) AS n
 FROM firsts WHERE coalesce({ring_sql(DOWNTOWN_RING)}, false) GROUP BY ALL
 """
+INCIDENT_BURSTS_SQL = INCIDENT_STAGES_SQL + _FIRST_VERSIONS + """
+, located AS (
+  SELECT CAST(floor(lon / 0.005) AS BIGINT) AS cell_x, CAST(floor(lat / 0.005) AS BIGINT) AS cell_y, occurred_at, incident_id
+  FROM firsts WHERE lon IS NOT NULL AND lat IS NOT NULL
+), gaps AS (
+  SELECT *, occurred_at - lag(occurred_at) OVER place <= INTERVAL 60 MINUTE AS follows
+  FROM located WINDOW place AS (PARTITION BY cell_x, cell_y ORDER BY occurred_at)
+), runs AS (
+  SELECT *, count_if(follows IS NOT TRUE) OVER (PARTITION BY cell_x, cell_y ORDER BY occurred_at) AS run FROM gaps
+)
+SELECT cell_x, cell_y, min(occurred_at) AS started_at, max(occurred_at) AS ended_at,
+       CAST(count(DISTINCT incident_id) AS BIGINT) AS n_incidents
+FROM runs GROUP BY cell_x, cell_y, run HAVING count(DISTINCT incident_id) > 1
+"""

@@ -13,13 +13,17 @@ arrives late corrects the counts.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import hour_start, micros_between
 from blotter.functions.geometry import DOWNTOWN_RING, Ring, ring_contains
+from blotter.operators.bursts import incident_bursts
 from blotter.operators.conform import conform_current_feed
 from blotter.operators.feed_history import MICROS_PER_DAY
+from blotter.operators.spatial import DEFAULT_CELL_SIZE
 from blotter.streaming.feed_stream import read_current_stream, run_to_end, use_disk_state_store
 
 DEFAULT_LATENESS_DAYS = 30
@@ -58,11 +62,15 @@ def stream_first_versions(conformed: DataFrame, carry: dict[str, Column], output
     return _start(firsts, output_dir, checkpoint_dir, available_now)
 
 
+def read_first_versions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The carried columns of each record's first version, where it counts."""
+    firsts = spark.read.parquet(output_dir).groupBy("record_id").agg(F.min("first").alias("first"))
+    return firsts.where("first.counts").select("first.*")
+
+
 def read_counts(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
     """Current counts by ``keys``: each record once, through its first version."""
-    firsts = spark.read.parquet(output_dir).groupBy("record_id").agg(F.min("first").alias("first"))
-    return firsts.where("first.counts").groupBy(*[F.col(f"first.{k}").alias(k) for k in keys]).agg(
-        F.count(F.lit(1)).alias("n"))
+    return read_first_versions(spark, output_dir).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_hourly_district_counts(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
@@ -92,3 +100,31 @@ def stream_region_daily_counts(spark: SparkSession, source_dir: str, output_dir:
         "counts": timely(F.col("occurred_at"), F.col("loaded_at"), lateness_days) & inside,
     }
     return stream_first_versions(conformed, carry, output_dir, checkpoint_dir, available_now)
+
+
+def stream_located_incidents(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
+                             pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                             cell_size: float = DEFAULT_CELL_SIZE, lateness_days: int = DEFAULT_LATENESS_DAYS,
+                             available_now: bool = True):
+    """Keep first versions with their grid cell, for bursts of records loaded on time."""
+    use_disk_state_store(spark)
+    conformed = conform_current_feed(read_current_stream(spark, source_dir, pattern, max_files_per_trigger))
+    cell = lambda c: F.floor(F.col(c) / F.lit(cell_size)).cast("bigint")
+    located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    carry = {
+        "cell_x": cell("lon"), "cell_y": cell("lat"),
+        "occurred_at": F.col("occurred_at"), "incident_id": F.col("incident_id"),
+        "counts": timely(F.col("occurred_at"), F.col("loaded_at"), lateness_days) & located,
+    }
+    return stream_first_versions(conformed, carry, output_dir, checkpoint_dir, available_now)
+
+
+def update_bursts(spark: SparkSession, versions_dir: str, bursts_dir: str) -> DataFrame:
+    """Write the bursts of all incidents streamed so far to a new table under ``bursts_dir`` and read it back.
+
+    A late row can join two bursts, so the table is taken anew from the first
+    versions and not added to.
+    """
+    path = f"{bursts_dir}/{uuid4().hex}"
+    incident_bursts(read_first_versions(spark, versions_dir)).write.parquet(path)
+    return spark.read.parquet(path)

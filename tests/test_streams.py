@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.conform import conform_current_feed
+from blotter.plans import streams
 from blotter.plans.stages import IncidentTables
 from blotter.sources.feeds import MissingColumnsError, read_current_feed, read_legacy_feed, scan_csv
 from blotter.sources.extract_store import append_new_versions, read_extracts, read_snapshot, replace_load_dates
@@ -199,3 +200,14 @@ def test_mean_of_very_large_cells(spark):
     from blotter.operators.reports import mean_cell_count
     cells = spark.createDataFrame([("a", 4_000_000_000), ("a", 4_000_000_000)], "hour string, n long")
     assert mean_cell_count(cells, "hour").first()["mean"] == 4e9
+
+
+def test_bursts_survive_restart(spark, extracts):
+    run = tempfile.mkdtemp(prefix="bursts-")
+    # The smallest data set has bursts only in places a degree wide.
+    counts.stream_located_incidents(spark, extracts, f"{run}/versions", f"{run}/ckpt", max_files_per_trigger=2, cell_size=1.0)
+    first = counts.update_bursts(spark, f"{run}/versions", f"{run}/bursts").collect()
+    counts.stream_located_incidents(spark, extracts, f"{run}/versions", f"{run}/ckpt", max_files_per_trigger=1, cell_size=1.0)
+    again = counts.update_bursts(spark, f"{run}/versions", f"{run}/bursts").collect()
+    _, expected = rows_of_duck(duck_for(data_dir("sf0.001")), streams.INCIDENT_BURSTS_SQL.replace("0.005", "1.0"))
+    assert expected and same_rows(first, expected) and same_rows(again, expected)
