@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blotter.llm.components import connected_components
 from blotter.llm.shingles import mix, word_hashes
 from blotter.llm.spans import replace_spans
-from blotter.llm.staging import keep_likely, read_table, stage
+from blotter.llm.staging import discard, keep_likely, read_table, stage
 
 SHINGLE = 5
 #: Shortest passage that counts, in words.
@@ -214,8 +214,11 @@ def _surroundings(docs: DataFrame, common: DataFrame, least: int) -> DataFrame:
 
 def _first_holders(keys: DataFrame, label: str) -> DataFrame:
     """``keys`` of more than one document, with the first holder ``kept_doc_id`` and the number of holders."""
+    keys = stage(keys, "passage-keys")
     first = keys.groupBy("key").agg(F.min("doc_id").alias("kept_doc_id"), F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    return stage(keys.join(first, "key"), label)
+    shared = stage(keys.join(first, "key"), label)
+    discard(keys)
+    return shared
 
 
 def _candidates(docs: DataFrame, least: int) -> DataFrame:
@@ -227,10 +230,11 @@ def _candidates(docs: DataFrame, least: int) -> DataFrame:
     words meets an earlier document that holds it, without comparing all
     holders of a common line with each other.
     """
-    seeds = _first_holders(stage(_seeds(docs), "passage-seeds"), "passage-shared")
-    around = _first_holders(stage(_surroundings(docs, seeds.where("uses > 2"), least), "passage-surroundings"),
-                            "passage-shared-surroundings")
-    return stage(seeds.union(around).where("doc_id > kept_doc_id").select("doc_id", "kept_doc_id").distinct(), "passage-pairs")
+    seeds = _first_holders(_seeds(docs), "passage-seeds")
+    around = _first_holders(_surroundings(docs, seeds.where("uses > 2"), least), "passage-surroundings")
+    pairs = stage(seeds.union(around).where("doc_id > kept_doc_id").select("doc_id", "kept_doc_id").distinct(), "passage-pairs")
+    discard(seeds, around)
+    return pairs
 
 
 def find_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEAST_WORDS) -> DataFrame:
@@ -255,9 +259,8 @@ def find_passages(docs: DataFrame, similarity: float = 0.8, least: int = LEAST_W
                  for span in shared_spans(r.text, r.kept_text, similarity, least)],
                 columns=["doc_id", "kept_doc_id", "start_byte", "end_byte", "n_words"])
 
-    wanted = pairs.select("doc_id").union(pairs.select("kept_doc_id")).distinct()
-    texts = keep_likely(docs, "doc_id", wanted)
-    kept_texts = texts.select(F.col("doc_id").alias("kept_doc_id"), F.col("text").alias("kept_text"))
+    texts = keep_likely(docs, "doc_id", pairs)
+    kept_texts = keep_likely(docs.select(F.col("doc_id").alias("kept_doc_id"), F.col("text").alias("kept_text")), "kept_doc_id", pairs)
     return stage(pairs.join(texts, "doc_id").join(kept_texts, "kept_doc_id")
                  .select("doc_id", "kept_doc_id", "text", "kept_text")
                  .mapInPandas(verify, "doc_id long, kept_doc_id long, start_byte long, end_byte long, n_words long"),
