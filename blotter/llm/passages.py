@@ -30,6 +30,8 @@ LEAST_WORDS = 50
 #: similarity of 0.8 always has 25 equal words between two edits.
 SEED, NEIGHBOURS = 10, 16
 CORE = SEED + NEIGHBOURS - 1
+#: Neighbouring shingles of which one tells apart the texts around a common seed.
+BESIDE = 4
 #: Equal runs of so many words show how two texts are aligned.
 ANCHOR = 5
 #: Most changed words between two equal runs of one passage.
@@ -61,17 +63,22 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return whole
 
 
-def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of each seed: the lowest hash of some ``NEIGHBOURS`` places around it."""
-    if len(words) < SEED + NEIGHBOURS - 1:
+def lowest_runs(words: np.ndarray, size: int, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the runs of ``size`` words that have the lowest hash of some ``neighbours`` places around them."""
+    if len(words) < size + neighbours - 1:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = run_hashes(words, SEED)
-    lowest = _sliding(hashes, NEIGHBOURS, np.minimum)
-    edge = np.zeros(NEIGHBOURS - 1, np.uint64)
-    places = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), NEIGHBOURS, np.maximum) == hashes)
+    hashes = run_hashes(words, size)
+    lowest = _sliding(hashes, neighbours, np.minimum)
+    edge = np.zeros(neighbours - 1, np.uint64)
+    places = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), neighbours, np.maximum) == hashes)
     return places, hashes[places]
 
 
+def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of each seed."""
+    return lowest_runs(words, SEED, NEIGHBOURS)
+
+
 def _key_rows(ids: list[int], keys: list[np.ndarray]) -> pa.RecordBatch:
     """``key, doc_id``: each document's distinct keys."""
     keys = [np.unique(k) for k in keys]
@@ -180,7 +187,12 @@ def shared_spans(mine: str, theirs: str, similarity: float, least: int) -> list[
 
 
 def surrounding_keys(words: np.ndarray, common: np.ndarray, least: int) -> np.ndarray:
-    """Keys of the text around ``common`` seeds: each run of ``least`` words, and each two seeds so near, whatever is between."""
+    """Keys of the text around ``common`` seeds.
+
+    Each run of ``least`` words finds exact copies.  Near copies are found by each
+    two seeds so near, whatever is between, and by shingles beside a seed: where
+    a common line makes up most of a passage, some of the rest is still equal.
+    """
     places, hashes = seed_places(words)
     some = np.isin(hashes, common)
     places, hashes = places[some], hashes[some]
@@ -196,6 +208,14 @@ def surrounding_keys(words: np.ndarray, common: np.ndarray, least: int) -> np.nd
         if not near.any():
             break
         keys.append(mix(hashes[:-step][near] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:][near]))
+    if len(places):
+        at, shingles = lowest_runs(words, SHINGLE, BESIDE)
+        after = np.searchsorted(places, at, side="right")
+        before, after = np.maximum(after - 1, 0), np.minimum(after, len(places) - 1)
+        right, left = at - places[before], places[after] - at
+        right, left = (right > SEED - SHINGLE) & (right <= least - SHINGLE), (left > 0) & (left <= least - SEED)
+        keys.append(mix(hashes[before][right] * np.uint64(0x9E3779B97F4A7C15) + shingles[right]))
+        keys.append(mix(shingles[left] * np.uint64(0x9E3779B97F4A7C15) + hashes[after][left]))
     return np.concatenate(keys)
 
 

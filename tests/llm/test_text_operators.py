@@ -15,11 +15,11 @@ from blotter.llm.components import connected_components
 from blotter.llm.language import identify_languages, learn_languages
 from blotter.llm.ngram_join import drop_near_duplicates, overlap_counts, similar_documents
 from blotter.llm.packing import best_fit, near_copy_clusters, pack_documents, sketch
-from blotter.llm.passages import drop_repeated_passages, repeated_passages, seed_places, shared_spans
+from blotter.llm.passages import drop_repeated_passages, repeated_passages, seed_places, shared_spans, surrounding_keys
 from blotter.llm.quality import keep_good_documents
 from blotter.llm.secrets import find_secrets, redact_secrets
 from blotter.llm.sharding import shard_by_bytes
-from blotter.llm.shingles import word_hashes
+from blotter.llm.shingles import shingle_hashes, word_hashes
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, component string"
 
@@ -137,6 +137,29 @@ def test_each_copy_of_a_passage_in_a_later_document(spark):
     assert sorted((r.doc_id, texts[1][r.start_byte:r.end_byte]) for r in found) == [(1, passage)] * 2
 
 
+def test_near_copies_around_a_common_line_meet():
+    rng = np.random.default_rng(1)
+    words = lambda n: rng.integers(1, 2 ** 63, n).astype(np.uint64)
+    tried = 0
+    while tried < 200:
+        line, size = words(rng.integers(34, 42)), rng.integers(50, 62)
+        left = rng.integers(0, size - len(line) + 1)
+        passage = np.concatenate([words(left), line, words(size - len(line) - left)])
+        copy, beside = passage.copy(), [i for i in range(size) if not left <= i < left + len(line)]
+        copy[rng.choice(beside, rng.integers(1, 3))] = words(1)
+        a, b = (set(shingle_hashes(w, 5)) for w in (passage, copy))
+        if len(a & b) < 0.8 * len(a | b):
+            continue
+        tried += 1
+        # The first document holds the line alone, the others all of the passage.
+        texts = [np.concatenate([words(60), w, words(60)]) for w in (line, passage, copy)]
+        seeds = [set(seed_places(t)[1]) for t in texts]
+        common = seeds[0] & seeds[1] & seeds[2]
+        first, one, other = (set(surrounding_keys(t, np.array(list(common), np.uint64), 50)) | (s - common)
+                             for t, s in zip(texts, seeds))
+        assert (one & other) - first
+
+
 def test_passages_around_a_common_line(spark):
     rng = random.Random(13)
     texts, want = [], set()
