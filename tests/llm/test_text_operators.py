@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.llm import ngram_join
 from blotter.llm.bpe import WordBpe, decode_documents, encode_and_decode, encode_documents
 from blotter.llm.components import connected_components
 from blotter.llm.language import identify_languages, learn_languages
@@ -85,6 +86,24 @@ def test_dropping_with_null_and_repeated_ids(spark):
     assert len({r.doc_id for r in kept} - {None}) == 4 and {1, 2} <= {r.doc_id for r in kept}
 
 
+def test_texts_with_one_common_phrase_are_not_compared(spark, monkeypatch):
+    word = lambda i, k: f"w{i}x{k}"
+    texts = [" ".join([word(i, k) for k in range(20)] + ["the", "same", "four", "words"] + [word(i, k) for k in range(20, 40)])
+             for i in range(12)]
+    texts.append(texts[0] + " end")
+    pairs, stage = [], ngram_join.stage
+
+    def counted(df, label):
+        table = stage(df, label)
+        pairs.extend(table.collect() if label == "ngram-pairs" else [])
+        return table
+
+    monkeypatch.setattr(ngram_join, "stage", counted)
+    got = {r.doc_id: r.component_id for r in similar_documents(documents(spark, texts), 4, 85).collect()}
+    assert got == {i: 0 if i == 12 else i for i in range(13)}
+    assert [(r.a, r.b) for r in pairs] == [(0, 12)]
+
+
 def test_overlap_counts():
     rows = [np.array(r, np.uint64) for r in ([1, 2, 3], [2, 3, 9], [], [7])]
     assert overlap_counts(rows, columns=1).tolist()[0] == [3, 2, 0, 0] or overlap_counts(rows, columns=1)[0, 1] == 2
