@@ -20,6 +20,8 @@ from blotter.llm.staging import read_table
 #: Queries held by every task at once; more are answered in further passes.
 QUERY_BLOCK = 4096
 ROW_BLOCK = 2048
+#: Queries compared with a block of rows at once, which bounds a task's memory.
+QUERY_SLICE = 64
 SEGMENTS = (4, 16)
 #: Whole numbers below this are exact as doubles.
 EXACT = float(1 << 53)
@@ -33,17 +35,20 @@ def segment_statistics(rows: np.ndarray, segments: int) -> np.ndarray:
                     + [s * p.std(axis=1) for s, p in zip(scale, parts)], axis=1)
 
 
-def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row by row products of whole numbers, exact within the range of a long."""
+def inner_products(a: np.ndarray, b: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """Products of the rows ``a[q]`` and ``b[r]`` of whole numbers, exact within the range of a long."""
     largest = max(np.abs(a).max(initial=0), 1) * max(np.abs(b).max(initial=0), 1) * a.shape[1]
-    if largest < EXACT:
-        return np.einsum("ij,ij->i", a, b).astype(np.int64)
-    return np.array([sum(int(x) * int(y) for x, y in zip(r, s)) for r, s in zip(a, b)], dtype=object).clip(
-        -(1 << 63), (1 << 63) - 1).astype(np.int64)
+    if largest >= EXACT:
+        return np.array([sum(int(x) * int(y) for x, y in zip(a[i], b[j])) for i, j in zip(q, r)], dtype=object).clip(
+            -(1 << 63), (1 << 63) - 1).astype(np.int64)
+    if len(q) * 16 > len(a) * len(b):
+        # For many pairs a product of the matrices is faster than gathering their rows.
+        return (a @ b.T)[q, r].astype(np.int64)
+    return np.einsum("ij,ij->i", a[q], b[r]).astype(np.int64)
 
 
 class TopProducts:
-    """The best ``k`` rows found so far for each query of a block."""
+    """The best ``k`` rows found so far for each of a few queries."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray, k: int) -> None:
         self.ids, self.rows, self.k = ids, rows, k
@@ -51,21 +56,18 @@ class TopProducts:
         self.found = np.empty((0, 3), np.int64)
         self.least = np.full(len(ids), -np.inf)
 
-    def add(self, ids: np.ndarray, rows: np.ndarray) -> None:
+    def add(self, ids: np.ndarray, rows: np.ndarray, statistics: list[np.ndarray]) -> None:
         """Compare a block of rows; only rows that may reach a query's list are multiplied in full."""
-        q, r = None, None
-        for own, segments in zip(self.statistics, SEGMENTS):
-            theirs = segment_statistics(rows, segments)
+        possible = np.ones((len(self.ids), len(ids)), bool)
+        for own, theirs in zip(self.statistics, statistics):
             slack = 0.5 + 1e-9 * np.abs(own).max(initial=0) * np.abs(theirs).max(initial=0) * own.shape[1]
-            if q is None:
-                q, r = np.nonzero(own @ theirs.T + slack >= self.least[:, None])
-            else:
-                keep = np.einsum("ij,ij->i", own[q], theirs[r]) + slack >= self.least[q]
-                q, r = q[keep], r[keep]
+            possible &= own @ theirs.T + slack >= self.least[:, None]
+        q, r = np.nonzero(possible)
         other = self.ids[q] != ids[r]
         q, r = q[other], r[other]
-        score = np.concatenate([np.empty(0, np.int64)] + [
-            inner_products(self.rows[q[i:i + 65536]], rows[r[i:i + 65536]]) for i in range(0, len(q), 65536)])
+        score = inner_products(self.rows, rows, q, r)
+        high = score >= self.least[q]
+        q, r, score = q[high], r[high], score[high]
         found = np.concatenate([self.found, np.stack([q, score, ids[r]], axis=1)])
         found = found[np.lexsort((found[:, 2], -found[:, 1], found[:, 0]))]
         first = np.searchsorted(found[:, 0], found[:, 0])
@@ -104,13 +106,17 @@ def top_products(table: DataFrame, is_query: Column, k: int = 10, scale: int = 1
             {n: (g["vec_id"].to_numpy(), np.stack(g["x"].to_list())) for n, g in mine.groupby(mine["x"].map(len)) if n})
 
         def search(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            best = {n: TopProducts(ids, rows, k) for n, (ids, rows) in shared.value.items()}
+            best = {n: [TopProducts(ids[i:i + QUERY_SLICE], rows[i:i + QUERY_SLICE], k)
+                        for i in range(0, len(ids), QUERY_SLICE)] for n, (ids, rows) in shared.value.items()}
             for frame in frames:
                 for n, group in frame.groupby(frame["x"].map(len)):
                     for i in range(0, len(group) if n in best else 0, ROW_BLOCK):
                         part = group.iloc[i:i + ROW_BLOCK]
-                        best[n].add(part["vec_id"].to_numpy(), np.stack(part["x"].to_list()))
-            for b in best.values():
+                        ids, rows = part["vec_id"].to_numpy(), np.stack(part["x"].to_list())
+                        statistics = [segment_statistics(rows, s) for s in SEGMENTS]
+                        for b in best[n]:
+                            b.add(ids, rows, statistics)
+            for b in (b for some in best.values() for b in some):
                 yield pd.DataFrame({"query_id": b.ids[b.found[:, 0]], "vec_id": b.found[:, 2], "score": b.found[:, 1]})
 
         found = vectors.mapInPandas(search, "query_id long, vec_id long, score long")

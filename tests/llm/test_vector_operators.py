@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.llm import vector_topk
 from blotter.llm.vector_dedup import near_duplicate_vectors
 from blotter.llm.vector_topk import top_products
 
@@ -39,6 +42,30 @@ def test_top_products(spark, vectors):
     assert top_products(table(spark, vectors[:1]), F.col("vec_id") == 0).count() == 0
 
 
+def test_many_queries_in_little_memory(spark, monkeypatch):
+    rows = np.floor(np.random.default_rng(2).standard_normal((2500, 16)) * 64) / 1024
+    docs = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    # Runs the search of a task in this process, where its memory can be measured.
+    monkeypatch.setattr(type(docs), "mapInPandas", lambda df, search, schema: measured(df, search, schema))
+    peaks = []
+
+    def measured(df, search, schema):
+        frame = df.toPandas()
+        tracemalloc.start()
+        found = list(search(iter([frame])))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return spark.createDataFrame([r for f in found for r in f.itertuples(index=False, name=None)], schema)
+
+    got = top_products(docs, F.lit(True), k=1).collect()
+    whole = np.floor(1024 * rows).astype(int)
+    products = whole @ whole.T
+    np.fill_diagonal(products, -1 << 40)
+    assert {r.query_id: (r.vec_id, r.score) for r in got} == {
+        i: (int(p.argmax()), int(p.max())) for i, p in enumerate(products)}
+    assert max(peaks) < 64 << 20
+
+
 def test_near_duplicate_vectors(spark, vectors):
     ids = [i for i in usable(vectors) if any(vectors[i])]
     unit = np.array([vectors[i] for i in ids])
