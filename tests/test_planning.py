@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 
+from blotter.operators import incidents
 from blotter.operators.patrol import forecast_days, near_repeats, patrol_posts, spike_alerts
 from blotter.plans import planning
 from tests.conftest import data_dir, diff_rows, duck_for, rows_of_duck, rows_of_spark
@@ -58,3 +61,19 @@ def test_posts_stop_once_all_rows_are_covered(spark):
     grid = spark.createDataFrame([(0, 0, 5), (1, 1, 5), (2, 2, 5), (9, 9, 1)], schema)
     assert patrol_posts(grid) == [(1, 1, 1, 15, 15 / 16), (2, 9, 9, 1, 1.0)]
     assert patrol_posts(spark.createDataFrame([], schema)) == []
+
+
+def test_cube_counts_short_and_long_incidents_alike(spark, monkeypatch):
+    # Incident i has i + 1 rows, some of them in one cell.
+    rows = [("f", str(i), ("A", "B")[k % 2], f"C{k % 5}", datetime(2020 + k % 2, 1, 1, k % 3)) for i in range(9) for k in range(i + 1)]
+    clean = spark.createDataFrame(rows, "feed string, incident_id string, district string, category string, occurred_at timestamp_ntz")
+    n, held = defaultdict(int), defaultdict(set)
+    for _, incident, district, category, at in rows:
+        for keep in product((True, False), repeat=4):
+            key = tuple(v if k else None for v, k in zip((at.year, district, category, at.hour), keep))
+            n[key] += 1
+            held[key].add(incident)
+    for listed in (incidents.LISTED_CELLS, 3, 0):
+        monkeypatch.setattr(incidents, "LISTED_CELLS", listed)
+        got = {(r.year, r.district, r.category, r.hour): (r.n, r.n_incidents) for r in incidents.count_cube(clean).collect()}
+        assert got == {k: (n[k], len(held[k])) for k in n}
