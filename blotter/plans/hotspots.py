@@ -79,6 +79,14 @@ def _trimmed_passes(t: IncidentTables, owned: bool, *columns: str) -> Iterator[N
             yield
 
 
+def _parsed_once(spark: SparkSession, data_dir: str, tables: IncidentTables | None) -> IncidentTables:
+    """``tables``, or new ones whose merged stage is written, so that fences, fit and report don't parse the feeds again."""
+    if tables is None:
+        tables = IncidentTables(spark, data_dir)
+        tables.__dict__["merged"] = written(tables.merged, spark, "merged")
+    return tables
+
+
 def hotspot_clusters(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None,
                      k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """k-means centres on incident locations with the number of incidents nearest each.
@@ -96,7 +104,7 @@ def hotspot_clusters(spark: SparkSession, data_dir: str, tables: IncidentTables
 def assign_hotspot_clusters(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None,
                             k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every trimmed row labelled with its nearest hotspot centre."""
-    t = tables_for(spark, data_dir, tables)
+    t = _parsed_once(spark, data_dir, tables)
     centers = hotspot_centers(t, k, seed)
     return C.assign_clusters(t.trimmed, centers, keep=("feed", "record_id", "lon", "lat"))
 
@@ -193,14 +201,14 @@ def rank_hotspots(spark: SparkSession, data_dir: str, tables: IncidentTables | N
 def cluster_density_grid(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None,
                          cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Grid-cell counts split by hotspot cluster, the data behind the cluster map."""
-    t = tables_for(spark, data_dir, tables)
+    t = _parsed_once(spark, data_dir, tables)
     assigned = _assigned(t, hotspot_centers(t))
     return density_grid(assigned, cell_size, "cluster")
 
 
 def hotspot_hourly_profile(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> DataFrame:
     """Counts by hour of day within each hotspot cluster, with the share of the cluster."""
-    t = tables_for(spark, data_dir, tables)
+    t = _parsed_once(spark, data_dir, tables)
     hourly = R.counts(_assigned(t, hotspot_centers(t)), "cluster", F.hour("occurred_at").alias("hour"))
     return hourly.select("cluster", "hour", "n",
                          (F.col("n") / F.sum("n").over(Window.partitionBy("cluster"))).alias("share"))
@@ -208,7 +216,7 @@ def hotspot_hourly_profile(spark: SparkSession, data_dir: str, tables: IncidentT
 
 def hotspot_category_mix(spark: SparkSession, data_dir: str, tables: IncidentTables | None = None) -> DataFrame:
     """The three most frequent categories in each hotspot cluster."""
-    t = tables_for(spark, data_dir, tables)
+    t = _parsed_once(spark, data_dir, tables)
     counted = R.counts(_assigned(t, hotspot_centers(t)), "cluster", "category")
     return R.top_n_per_group(counted, "cluster", "category", 3)
 

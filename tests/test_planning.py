@@ -8,7 +8,7 @@ from itertools import product
 
 from blotter.operators import incidents
 from blotter.operators.patrol import forecast_days, near_repeats, patrol_posts, spike_alerts
-from blotter.plans import planning
+from blotter.plans import hotspots, planning
 from tests.conftest import data_dir, diff_rows, duck_for, rows_of_duck, rows_of_spark
 
 
@@ -77,3 +77,9 @@ def test_cube_counts_short_and_long_incidents_alike(spark, monkeypatch):
         monkeypatch.setattr(incidents, "LISTED_CELLS", listed)
         got = {(r.year, r.district, r.category, r.hour): (r.n, r.n_incidents) for r in incidents.count_cube(clean).collect()}
         assert got == {k: (n[k], len(held[k])) for k in n}
+
+
+def test_hotspot_reports_read_the_merged_table_and_not_the_feeds(spark):
+    for job in (hotspots.hotspot_category_mix, hotspots.assign_hotspot_clusters):
+        files = job(spark, data_dir("sf0.001")).inputFiles()
+        assert files and not [f for f in files if "_incidents.parquet" in f]
