@@ -281,8 +281,4 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages; a document of which nothing is left goes."""
-    found = find_passages(docs)
-    left = replace_spans(docs, found, "")
-    emptied = found.select("doc_id").distinct().withColumn("_changed", F.lit(True))
-    return (left.join(emptied, "doc_id", "left").where(F.col("_changed").isNull() | F.col("text").rlike(r"\S"))
-            .select(*docs.columns))
+    return replace_spans(docs, find_passages(docs), "", drop_emptied=True)

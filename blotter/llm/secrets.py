@@ -140,4 +140,4 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with each secret replaced by a mark."""
-    return replace_spans(docs, find_secrets(docs), "[SECRET]")
+    return replace_spans(docs, stage(find_secrets(docs), "secrets"), "[SECRET]")

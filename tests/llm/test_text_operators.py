@@ -21,6 +21,7 @@ from blotter.llm.quality import keep_good_documents
 from blotter.llm.secrets import find_secrets, redact_secrets
 from blotter.llm.sharding import shard_by_bytes
 from blotter.llm.shingles import word_hashes
+from blotter.llm.spans import replace_spans
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, component string"
 
@@ -330,3 +331,20 @@ def test_the_corpus_pipeline(spark, tmp_path):
     for r in rows:
         words[r.doc_id] = words.get(r.doc_id, 0) + r.n_words
     assert words[31] == 190 and words[32] == 120
+
+
+def test_documents_that_stay_as_they_are_are_not_moved(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 60) for _ in range(40)]
+    docs = documents(spark, [*texts, texts[3]]).orderBy(F.desc("doc_id")).coalesce(1)
+    spans = spark.createDataFrame([(40, 0, 5), (7, 0, 10_000)], "doc_id long, start_byte long, end_byte long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Joins of large tables sort their rows, so rows still in descending order weren't shuffled.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = [r.doc_id for r in drop_near_duplicates(docs).collect()]
+        cut = [r.doc_id for r in replace_spans(docs, spans, "", drop_emptied=True).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept == list(range(39, -1, -1))
+    assert cut == [40, *(i for i in range(39, -1, -1) if i != 7)]
