@@ -9,6 +9,7 @@ from math import log
 import numpy as np
 import pytest
 
+from blotter.operators import density
 from blotter.operators.bursts import incident_bursts
 from blotter.operators.clustering import settle_centers, weighted_locations
 from blotter.operators.density import dense_hotspots
@@ -71,6 +72,23 @@ def test_hotspots_on_exact_distances_and_odd_rows(spark):
     assert dense_hotspots(table.limit(0), write).count() == 0
 
 
+def test_hotspots_of_crowded_cells_on_finer_grids(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    # Two clumps that only a few places join, a third beyond reach, and strays between them.
+    points = np.concatenate([rng.normal(0, 2e-4, (500, 2)), rng.normal(0, 2e-4, (500, 2)) + [0.0027, 0],
+                             rng.normal(0, 2e-4, (500, 2)) + [0, 0.0043], rng.uniform(-0.003, 0.006, (300, 2))])
+    compared, close = [], density._close_places
+
+    def counted(pairs, left, right, radius):
+        compared.append(close(pairs, left, right, 1e9).count())
+        return close(pairs, left, right, radius)
+
+    monkeypatch.setattr(density, "_close_places", counted)
+    monkeypatch.setattr(density, "COMPARED", 4)
+    assert hotspots_of(spark, points, 0.002, 6) == brute_hotspots(points, 0.002, 6)
+    assert sum(compared) < 40 * len(points)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_dense_hotspots_of_all_trimmed_rows(spark, folder):
     rows = sorted(IncidentTables(spark, data_dir(folder)).trimmed.select("feed", "record_id", "lon", "lat").collect())
