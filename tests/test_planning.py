@@ -56,6 +56,28 @@ def test_near_repeats_at_the_limits(spark):
     assert got == {1: (0, None), 2: (0, None), 3: (3, after), 4: (2, t + timedelta(days=14)), 5: (2, t), 6: (0, None)}
 
 
+def _rows_shuffled(node) -> int:
+    """Rows that the finished plan ``node`` wrote to shuffles."""
+    name = node.getClass().getSimpleName()
+    if name.endswith("QueryStageExec"):
+        return _rows_shuffled(node.plan())
+    if name == "AdaptiveSparkPlanExec":
+        return _rows_shuffled(node.executedPlan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(_rows_shuffled(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_near_repeats_shuffle_no_pairs(spark):
+    # 600 burglaries a minute apart, each at its own place near all others: 179,700 pairs.
+    n, start = 600, datetime(2018, 3, 1)
+    rows = [("legacy", i, str(i), "BURGLARY", "D", i * 1e-6, 0.0, start + timedelta(minutes=i)) for i in range(n)]
+    clean = spark.createDataFrame(rows, "feed string, record_id bigint, incident_id string, category string, "
+                                        "district string, lon double, lat double, occurred_at timestamp_ntz")
+    near = near_repeats(clean)
+    assert {r.record_id: r.n_near for r in near.collect()} == {i: i for i in range(n)}
+    assert 0 < _rows_shuffled(near._jdf.queryExecution().executedPlan()) < 40 * n
+
+
 def test_posts_stop_once_all_rows_are_covered(spark):
     schema = "cell_x bigint, cell_y bigint, n bigint"
     grid = spark.createDataFrame([(0, 0, 5), (1, 1, 5), (2, 2, 5), (9, 9, 1)], schema)
