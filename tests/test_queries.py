@@ -143,6 +143,37 @@ def test_refresh_writes_every_result(spark, tmp_path):
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, direct.collect()))
 
 
+def test_refresh_derives_what_reports_share_once(spark, tmp_path):
+    from blotter.plans import feed_history, spatial
+    from blotter.plans.refresh import run_refresh
+    n, feeds = 60, str(tmp_path / "feeds")
+    point = "cast(-122.4 + id % 7 / 1000 as string) {}, cast(37.7 + id % 11 / 1000 as string) {}"
+    spark.range(n).selectExpr(
+        "id as pd_id", "cast(id as string) as incidnt_num", "'ASSAULT' as category", "'MISSION' as pd_district", "'NONE' as resolution",
+        "'01/02/2017' as date", "'10:30' as time", *point.format("x", "y").split(", ")).write.parquet(f"{feeds}/legacy_incidents.parquet")
+    spark.range(n).selectExpr(
+        "id as row_id", "'2018/03/04 01:00:00 PM' as incident_datetime", "'2018/03/04 03:00:00 PM' as report_datetime",
+        "cast(id as string) as incident_number", "'Burglary' as incident_category", "'Mission' as police_district",
+        "'Open or Active' as resolution", "timestamp_ntz'2018-03-05 00:00:00' as data_loaded_at",
+        *point.format("longitude", "latitude").split(", ")).write.parquet(f"{feeds}/current_incidents.parquet")
+    corners = ", ".join(f"named_struct('lon', {x}d, 'lat', {y}d)" for x, y in ((-122.5, 37.6), (-122.3, 37.6), (-122.3, 37.8), (-122.5, 37.8)))
+    spark.range(1).selectExpr("id as area_id", "'A' as area_code", "'A' as area_name", "'core' as area_kind",
+                              f"array({corners}) as ring").write.parquet(f"{feeds}/study_areas.parquet")
+    read: dict = {}
+
+    def sources(spark, data_dir, tables):
+        for report in (feed_history.report_delay_by_category, feed_history.late_arrivals_by_load_month,
+                       spatial.study_area_top_categories, spatial.study_area_monthly_counts):
+            shared = report(spark, data_dir, tables)
+            read[report.__name__] = {f.rsplit("/", 2)[-2] for f in shared.inputFiles()}
+            assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, report(spark, data_dir).collect())) != []
+        return spark.range(1)
+
+    run_refresh(spark, feeds, str(tmp_path / "refresh"), (sources,))
+    assert read == {"report_delay_by_category": {"detailed_snapshot"}, "late_arrivals_by_load_month": {"deliveries"},
+                    "study_area_top_categories": {"in_areas"}, "study_area_monthly_counts": {"in_areas"}}
+
+
 def test_hotspot_drift_by_year_laws(spark, tables):
     rows = hotspots.hotspot_drift_by_year(spark, tables.data_dir, tables).collect()
     per_year: dict = {}
