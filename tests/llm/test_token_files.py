@@ -35,6 +35,31 @@ def test_units_encode_like_whole_texts(tokenizer):
     assert got == [theirs.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_units_beside_signs_numbers_and_special_tokens(tokenizer, monkeypatch):
+    rng = random.Random(3)
+    signs = [*"aZé×÷5²٣ \n.'-$ж҂Ωé\xa0\u2003’“«", "'s", "'ll", " '", "<|endoftext|>", "<|endo", "ftext|>", "  "]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(5000)]
+    theirs = tokenizers.Tokenizer.from_str(tokenizer)
+    want = [theirs.encode(t, add_special_tokens=False).ids for t in texts]
+    for size in (64, 4 << 20):
+        monkeypatch.setattr("blotter.llm.token_files.BLOCK_BYTES", size)
+        monkeypatch.setattr("blotter.llm.token_files.KNOWN_BYTES", 40 * size)
+        assert [np.frombuffer(i, "<u4").tolist() for i in TextEncoder(tokenizer).encode(texts)] == want
+
+
+def test_repeated_words_are_looked_up_once(tokenizer):
+    encoder, asked = TextEncoder(tokenizer), []
+
+    class Asked(type(encoder.known)):
+        def __getitem__(self, unit):
+            asked.append(unit)
+            return super().__getitem__(unit)
+
+    encoder.known.__class__ = Asked
+    encoder.encode(["so it is, and so it was"] * 100)
+    assert asked and len(asked) == len(set(asked))
+
+
 def test_files_hold_all_ids_in_order(spark, tokenizer):
     rng = random.Random(2)
     texts = {i: t for i, t in enumerate([*odd_texts()[:200], None, ""])}
